@@ -95,29 +95,34 @@ def with_event_time(events: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINU
             .withColumn("tac", id_suffix("tai")))
 
 
-def kpi_counts(events: DataFrame, kpis: tuple[KpiDefinition, ...] = KPIS,
-               keys: tuple[str, ...] = ("hour_idx",),
-               measures: dict[str, Column] | None = None,
-               group_cols: tuple[str, ...] = ("mme_info", "tac")) -> DataFrame:
-    """Conditional counts per KPI and group in one aggregation.
-
-    ``events`` is a union of event tables with ``table_name``, the ``keys``
-    and ``group_cols``. ``measures`` maps output names to row conditions;
-    the default counts attempts (``totalSample``) and successes
-    (``succSample``). The first measure is the attempt count: KPI rows where
-    it is zero (a group with no paging rows, say) are not emitted.
-    """
-    if measures is None:
-        measures = {"totalSample": F.lit(True), "succSample": is_success()}
+def default_measures() -> dict[str, Column]:
+    """Attempts (``totalSample``) and successes (``succSample``)."""
+    return {"totalSample": F.lit(True), "succSample": is_success()}
+
+
+def table_counts(events: DataFrame, kpis: tuple[KpiDefinition, ...] = KPIS,
+                 keys: tuple[str, ...] = ("hour_idx",),
+                 measures: dict[str, Column] | None = None,
+                 group_cols: tuple[str, ...] = ("mme_info", "tac")) -> DataFrame:
+    """One aggregation per (keys, table, groups) with, for every measure,
+    the count over all rows (``<name>__all``) and over paging rows
+    (``<name>__paging``). Works on batch and streaming input alike."""
+    measures = measures or default_measures()
     used = events.where(F.col("table_name").isin(list(tables_of(kpis))))
     paging = is_paging()
-    need_paging = any(k.paging_only for k in kpis)
     aggs = []
     for name, cond in measures.items():
         aggs.append(F.count_if(cond).alias(f"{name}__all"))
-        if need_paging:
-            aggs.append(F.count_if(cond & paging).alias(f"{name}__paging"))
-    grouped = used.groupBy(*keys, "table_name", *group_cols).agg(*aggs)
+        aggs.append(F.count_if(cond & paging).alias(f"{name}__paging"))
+    return used.groupBy(*keys, "table_name", *group_cols).agg(*aggs)
+
+
+def expand_kpis(grouped: DataFrame, kpis: tuple[KpiDefinition, ...] = KPIS,
+                keys: tuple[str, ...] = ("hour_idx",), measures: tuple[str, ...] = ("totalSample", "succSample"),
+                group_cols: tuple[str, ...] = ("mme_info", "tac")) -> DataFrame:
+    """Turn per-table counts into one row per KPI the table feeds. The first
+    measure is the attempt count: KPI rows where it is zero (a group with
+    no paging rows, say) are not emitted."""
     entries = []
     for k in kpis:
         part = "paging" if k.paging_only else "all"
@@ -129,8 +134,22 @@ def kpi_counts(events: DataFrame, kpis: tuple[KpiDefinition, ...] = KPIS,
     expanded = grouped.select(
         *keys, *group_cols,
         F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
-    first = next(iter(measures))
-    return expanded.where(F.col(first) > 0)
+    return expanded.where(F.col(measures[0]) > 0)
+
+
+def kpi_counts(events: DataFrame, kpis: tuple[KpiDefinition, ...] = KPIS,
+               keys: tuple[str, ...] = ("hour_idx",),
+               measures: dict[str, Column] | None = None,
+               group_cols: tuple[str, ...] = ("mme_info", "tac")) -> DataFrame:
+    """Conditional counts per KPI and group in one aggregation.
+
+    ``events`` is a union of event tables with ``table_name``, the ``keys``
+    and ``group_cols``. ``measures`` maps output names to row conditions;
+    the default counts attempts and successes.
+    """
+    measures = measures or default_measures()
+    grouped = table_counts(events, kpis, keys, measures, group_cols)
+    return expand_kpis(grouped, kpis, keys, tuple(measures), group_cols)
 
 
 def placeable(events: DataFrame) -> DataFrame:

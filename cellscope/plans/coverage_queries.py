@@ -16,6 +16,7 @@ from cellscope.operators import coverage as cov
 from cellscope.operators import neighbours as nb
 from cellscope.operators import sites as st
 from cellscope.operators.clusters import connected_squares
+from cellscope.operators.estimation import fit_rsrp_model, gap_fill, predict_rsrp, training_rows
 from cellscope.operators.grid import Grid, assign_squares, load_grid
 from cellscope.sources.catalogue import catalogue_columns, read_grid_table, read_site_table
 from cellscope.sources.events import table_path
@@ -281,6 +282,44 @@ def overshooting_cells(spark: SparkSession, tables_dir: str, radius2: int = 100)
     return out.withColumn("far_share", F.col("far_lines") / F.col("lines"))
 
 
+def gap_filled_rsrp(spark: SparkSession, tables_dir: str, max_rounds: int = 50,
+                    tolerance: float = 0.05) -> DataFrame:
+    """Every grid square with measured or neighbour-averaged serving RSRP."""
+    inputs = CoverageInputs(spark, tables_dir)
+    stats = cov.square_line_stats(inputs.located())
+    measured = stats.select("id", (F.col("_s_rsrp") / (F.col("lines") * F.lit(1000.0))).alias("meanRSRP"))
+    return gap_fill(measured, inputs.grid, max_rounds, tolerance)
+
+
+def _model_sites(inputs: CoverageInputs) -> DataFrame:
+    """Each cell's latest placed site, one per short id, at the centre of
+    its square."""
+    placed = st.locate_sites(st.latest_sites(inputs.sites), inputs.grid)
+    one = placed.groupBy("ecgi").agg(F.min(F.struct("id", "xIndex", "yIndex")).alias("_p"))
+    centres = inputs.grid.squares.select(
+        F.col("id").alias("_sid"),
+        ((F.col("longitudeMin") + F.col("longitudeMax")) / 2).alias("lon"),
+        ((F.col("latitudeMin") + F.col("latitudeMax")) / 2).alias("lat"))
+    return one.select("ecgi", F.col("_p")["id"].alias("_sid"), F.col("_p")["xIndex"].alias("xIndex"),
+                      F.col("_p")["yIndex"].alias("yIndex")).join(centres, "_sid").drop("_sid")
+
+
+def rsrp_prediction(spark: SparkSession, tables_dir: str, reach: int = 20) -> DataFrame:
+    """Predicted best serving RSRP for squares without reports.
+
+    A weighted linear model of serving RSRP on log distance and bearing to
+    the serving site is fitted on per (cell, square) means, then applied to
+    every empty square and the sites within ``reach`` squares of it; the
+    best prediction wins.
+    """
+    inputs = CoverageInputs(spark, tables_dir)
+    serving = inputs.serving()
+    sites = _model_sites(inputs).persist()
+    model = fit_rsrp_model(training_rows(serving, sites.select("ecgi", "lon", "lat"), inputs.grid))
+    empty = inputs.grid.squares.select("id").join(serving.select("id").distinct(), "id", "left_anti")
+    return predict_rsrp(model, empty, sites, inputs.grid, reach)
+
+
 # ---- neighbour resolution --------------------------------------------------------
 
 def neighbour_serving_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,6 +214,17 @@ LAST_HOUR_BEARER_SQL = _last_hour_sql(("专载建立成功率",))
 LAST_HOUR_TAU_SQL = _last_hour_sql(("TAU成功率",))
 LAST_HOUR_PAGING_SQL = _last_hour_sql(("寻呼成功率",))
 
+#: Hourly KPI rows over the rows written before their hour closed (one
+#: hour after it ended).
+ON_TIME_HOURLY_KPIS_SQL = EVENTS_SQL + """
+SELECT key_date AS date_id, key_hour AS hour_id, eventName, application, mme_info, 'tac' AS parameter,
+       tac AS parameterValue, CAST(count(*) AS BIGINT) AS totalSample, CAST(count_if(ok) AS BIGINT) AS succSample
+FROM k WHERE mme_info IS NOT NULL AND tai IS NOT NULL
+  AND epoch_us(cell_ts) < ((hour_idx + 1) * 3600000 - 28800000 + 3600000) * 1000
+GROUP BY key_date, key_hour, eventName, application, mme_info, tac
+HAVING count_if(ok) > 0
+"""
+
 #: KPI rows per local day.
 DAILY_KPIS_SQL = EVENTS_SQL + """
 SELECT key_date AS date_id, eventName, application, mme_info, 'tac' AS parameter,
