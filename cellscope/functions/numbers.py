@@ -48,6 +48,17 @@ def is_finite_decimal(col: Column | str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def decimal_text_ok(text: Column, value: Column) -> Column:
+    """Same test as :func:`is_finite_decimal` for text whose double
+    ``value`` is already parsed: the trimmed text uses only digits, signs,
+    a point and exponent letters, and its double is finite. (Within those
+    characters, text the number parser accepts is exactly a decimal
+    number.) Cheaper than a regular expression on hot paths."""
+    chars_ok = F.translate(F.trim(text), "0123456789+-.eE", "") == F.lit("")
+    ok = chars_ok & value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+    return F.coalesce(ok, F.lit(False))
+
+
 def to_milli(col: Column | str) -> Column:
     """The trimmed decimal text as a whole number of thousandths (bigint)."""
     return (_trimmed(col).try_cast(MILLI_DECIMAL) * F.lit(1000)).cast("long")

@@ -93,20 +93,18 @@ def grid_axes(typed: DataFrame) -> DataFrame:
     return lon.unionByName(lat).select("axis", "idx", "lo", "hi")
 
 
-def _lookup(axis: DataFrame) -> AxisLookup:
-    stats = axis.agg(F.count(F.lit(1)).alias("n"), F.min("lo").alias("lo"),
-                     F.max("hi").alias("hi")).first()
-    n, origin, top = stats["n"], stats["lo"], stats["hi"]
+def _lookup(axis: DataFrame, n: int, origin: float, top: float) -> AxisLookup:
+    """Bucket table of an axis with ``n`` intervals spanning
+    ``[origin, top]``. Buckets are ``(top - origin) / n`` wide, so there are
+    at most ``n + 1`` of them; that bound decides the broadcast."""
     width = (top - origin) / n if n and top > origin else 1.0
-    look = AxisLookup(origin=float(origin), width=float(width), buckets=axis, size=0)
+    look = AxisLookup(origin=float(origin), width=float(width), buckets=axis, size=n + 1)
     first = look.bucket_of(F.col("lo"))
     last = look.bucket_of(F.col("hi"))
     exploded = axis.select(F.explode(F.sequence(first, last)).alias("bucket"),
                            F.struct("idx", "lo", "hi").alias("cand"))
-    buckets = exploded.groupBy("bucket").agg(
+    look.buckets = exploded.groupBy("bucket").agg(
         F.sort_array(F.collect_list("cand"), asc=False).alias("cands")).cache()
-    look.buckets = buckets
-    look.size = buckets.count()
     return look
 
 
@@ -114,13 +112,35 @@ def load_grid(raw: DataFrame, validate: bool = True) -> Grid:
     """Type, index and check a grid table.
 
     Fails (``GridError``) when an id or bound does not parse, an id
-    repeats, or an id differs from ``nx * yIndex + xIndex + 1``.
+    repeats, or an id differs from ``nx * yIndex + xIndex + 1``. The checks
+    take two aggregation passes over the grid; the typed grid, its axes
+    and the lookup buckets are cached for the queries that follow.
     """
-    typed = typed_squares(raw).cache()
+    parse_ok = None
+    for c in GRID_COLUMNS[1:]:
+        ok = is_finite_decimal(F.col(c))
+        parse_ok = ok if parse_ok is None else parse_ok & ok
+    id_ok = F.trim(F.col("id")).try_cast("int").isNotNull()
+    typed = raw.select(F.trim(F.col("id")).try_cast("int").alias("id"),
+                       *[parse_number(F.col(c)).alias(c) for c in GRID_COLUMNS[1:]],
+                       (parse_ok & id_ok).alias("_ok")).cache()
+    stats = typed.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("id").alias("ids"),
+        F.count_if(~F.col("_ok")).alias("bad"),
+        F.count_distinct("longitudeMin", "longitudeMax").alias("nx"),
+        F.count_distinct("latitudeMin", "latitudeMax").alias("ny"),
+        F.min("longitudeMin").alias("lon_lo"), F.max("longitudeMax").alias("lon_hi"),
+        F.min("latitudeMin").alias("lat_lo"), F.max("latitudeMax").alias("lat_hi")).first()
+    if validate:
+        if stats["bad"]:
+            raise GridError(f"{stats['bad']} grid rows have ids or bounds that do not parse as numbers")
+        if stats["ids"] != stats["rows"]:
+            raise GridError(f"grid ids repeat: {stats['rows']} rows, {stats['ids']} distinct ids")
+    typed = typed.drop("_ok")
+    nx, ny = stats["nx"], stats["ny"]
     lon_axis = axis_intervals(typed, "longitudeMin", "longitudeMax").cache()
     lat_axis = axis_intervals(typed, "latitudeMin", "latitudeMax").cache()
-    nx = lon_axis.count()
-    ny = lat_axis.count()
     lon_key = lon_axis.withColumnRenamed("idx", "xIndex") \
         .withColumnRenamed("lo", "longitudeMin").withColumnRenamed("hi", "longitudeMax")
     lat_key = lat_axis.withColumnRenamed("idx", "yIndex") \
@@ -128,34 +148,18 @@ def load_grid(raw: DataFrame, validate: bool = True) -> Grid:
     squares = (typed
                .join(F.broadcast(lon_key), ["longitudeMin", "longitudeMax"], "left")
                .join(F.broadcast(lat_key), ["latitudeMin", "latitudeMax"], "left")
-               .select("id", *GRID_COLUMNS[1:], "xIndex", "yIndex"))
+               .select("id", *GRID_COLUMNS[1:], "xIndex", "yIndex")).cache()
     if validate:
-        bounds_ok = None
-        for c in GRID_COLUMNS[1:]:
-            ok = F.col(c).isNotNull() & ~F.isnan(c)
-            bounds_ok = ok if bounds_ok is None else bounds_ok & ok
-        raw_ok = None
-        for c in GRID_COLUMNS[1:]:
-            ok = is_finite_decimal(F.col(c))
-            raw_ok = ok if raw_ok is None else raw_ok & ok
-        check = squares.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("id").alias("ids"),
-            F.count_if(F.col("id").isNull() | ~bounds_ok).alias("bad"),
-            F.count_if(F.col("id") != F.lit(nx) * F.col("yIndex") + F.col("xIndex") + 1)
-            .alias("mismatched")).first()
-        bad_text = raw.where(~raw_ok).limit(1).count()
-        if check["bad"] or bad_text:
-            raise GridError("grid has ids or bounds that do not parse as numbers")
-        if check["ids"] != check["rows"]:
-            raise GridError(f"grid ids repeat: {check['rows']} rows, {check['ids']} distinct ids")
-        if check["mismatched"]:
-            raise GridError(f"{check['mismatched']} grid ids differ from nx*y + x + 1 (nx={nx})")
+        mismatched = squares.where(
+            F.col("id") != F.lit(nx) * F.col("yIndex") + F.col("xIndex") + 1).limit(1).count()
+        if mismatched:
+            raise GridError(f"grid ids differ from nx*y + x + 1 (nx={nx})")
     text = raw.select(F.trim(F.col("id")).try_cast("int").alias("id"), *GRID_COLUMNS[1:])
     axes = lon_axis.withColumn("axis", F.lit("lon")).unionByName(
         lat_axis.withColumn("axis", F.lit("lat"))).select("axis", "idx", "lo", "hi")
-    return Grid(squares=squares.cache(), text=text, axes=axes, nx=nx, ny=ny,
-                lon=_lookup(lon_axis), lat=_lookup(lat_axis))
+    return Grid(squares=squares, text=text, axes=axes, nx=nx, ny=ny,
+                lon=_lookup(lon_axis, nx, stats["lon_lo"], stats["lon_hi"]),
+                lat=_lookup(lat_axis, ny, stats["lat_lo"], stats["lat_hi"]))
 
 
 def _axis_index(df: DataFrame, look: AxisLookup, value: str, out: str, how: str) -> DataFrame:

@@ -32,6 +32,12 @@ from cellscope.sources.reports import (
 
 LOCATED_COLUMNS = PARSED_COLUMNS + ("id", "xIndex", "yIndex")
 
+#: Grids already loaded and checked, per application and grid table. A
+#: grid table is written once and read by every coverage query, so its
+#: small cached form (typed squares, axes, lookup buckets) is reused
+#: instead of being rebuilt and re-checked for each query.
+_GRIDS: dict[tuple[str, str], Grid] = {}
+
 
 class CoverageInputs:
     """The three coverage inputs of a folder, read with declared schemas."""
@@ -39,14 +45,18 @@ class CoverageInputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.lines = read_line_table(spark, table_path(tables_dir, "mr_lines"))
-        self.grid_raw = read_grid_table(spark, table_path(tables_dir, "grid_squares"))
+        self.grid_path = table_path(tables_dir, "grid_squares")
+        self.grid_raw = read_grid_table(spark, self.grid_path)
         self.sites = read_site_table(spark, table_path(tables_dir, "cell_sites"))
         self._grid: Grid | None = None
 
     @property
     def grid(self) -> Grid:
         if self._grid is None:
-            self._grid = load_grid(self.grid_raw)
+            key = (self.spark.sparkContext.applicationId, self.grid_path)
+            if key not in _GRIDS:
+                _GRIDS[key] = load_grid(self.grid_raw)
+            self._grid = _GRIDS[key]
         return self._grid
 
     def located(self, keep_time: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellscope.functions.numbers import is_finite_decimal, parse_number
+from cellscope.functions.numbers import decimal_text_ok, parse_number
 
 #: Declared schema of a table of raw lines.
 LINE_SCHEMA = T.StructType([
@@ -64,11 +64,20 @@ def _fields(value: str = "value") -> Column:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Split each line once into ``_f`` (all fields, trailing empty ones
-    kept) and flag its usability in ``_reason`` (null when usable)."""
-    split = lines.withColumn("_f", _fields())
+    kept) and flag its usability in ``_reason`` (null when usable).
+
+    The split runs inside a one-element generator: without that barrier
+    the optimizer would inline the split into each of the twenty-odd field
+    references and the expression would grow past the code generator's
+    limits, which makes parsing several times slower.
+    """
+    split = lines.select("*", F.explode(F.array(_fields())).alias("_f"))
+    numbers = F.struct(*[parse_number(F.get(F.col("_f"), pos)).alias(name)
+                         for name, pos in NUMBER_FIELDS.items()])
+    split = split.select("*", F.explode(F.array(numbers)).alias("_n"))
     numbers_ok = None
-    for pos in NUMBER_FIELDS.values():
-        ok = is_finite_decimal(F.get(F.col("_f"), pos))
+    for name, pos in NUMBER_FIELDS.items():
+        ok = decimal_text_ok(F.get(F.col("_f"), pos), F.col("_n")[name])
         numbers_ok = ok if numbers_ok is None else numbers_ok & ok
     reason = (F.when(F.size("_f") < MIN_FIELDS, F.lit(REJECT_SHORT))
               .when(~numbers_ok, F.lit(REJECT_BAD_NUMBER)))
@@ -81,7 +90,7 @@ def _typed(split: DataFrame, keep_time: bool) -> DataFrame:
         if name in TEXT_FIELDS:
             cols.append(F.get(F.col("_f"), TEXT_FIELDS[name]).alias(name))
         else:
-            cols.append(parse_number(F.get(F.col("_f"), NUMBER_FIELDS[name])).alias(name))
+            cols.append(F.col("_n")[name].alias(name))
     if keep_time:
         cols.append(F.get(F.col("_f"), TIME_FIELD).alias("measured_at"))
     return split.select(*cols)
