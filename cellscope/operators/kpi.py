@@ -293,8 +293,8 @@ def top_failure_areas(tables: dict[str, DataFrame], kpis: tuple[KpiDefinition, .
 
 
 def outage_alarms(tables: dict[str, DataFrame], kpis: tuple[KpiDefinition, ...] = KPIS,
-                  history_hours: int = 24, min_attempts: int = 20, min_history: int = 100,
-                  drop: float = 0.3, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+                  history_hours: int = 24, min_attempts: int = 5, min_history: int = 30,
+                  drop: float = 0.5, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
     """Node/area groups whose hourly success ratio falls sharply below their
     own recent history.
 
