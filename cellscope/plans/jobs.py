@@ -162,7 +162,7 @@ def refresh_coverage(spark: SparkSession, tables_dir: str, root: str | None = No
     checkpoint folder, so a lost executor does not send the five writes
     back to the raw text). Rejected lines go to a quarantine table. All
     tables of a run are written under ``root/run=<id>/``; only when every
-    write has committed is ``root/_CURRENT`` replaced with the new run id,
+    write has committed is ``root/CURRENT`` replaced with the new run id,
     so readers see either the old five tables or the new five. Returns the
     tables written with their row counts.
     """
@@ -178,13 +178,13 @@ def refresh_coverage(spark: SparkSession, tables_dir: str, root: str | None = No
         location = f"{root}/run={run}/{name}"
         df.write.mode("errorifexists").parquet(location)
         written[name] = location
-    _write_marker(spark, f"{root}/_CURRENT", run)
+    _write_marker(spark, f"{root}/CURRENT", run)
     return table_row_counts(spark, written)
 
 
 def current_coverage_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one coverage table of the run that ``root/_CURRENT`` names."""
-    run = spark.read.text(f"{root.rstrip('/')}/_CURRENT").first()[0].strip()
+    """Read one coverage table of the run that ``root/CURRENT`` names."""
+    run = spark.read.text(f"{root.rstrip('/')}/CURRENT").first()[0].strip()
     return spark.read.parquet(f"{root.rstrip('/')}/run={run}/{name}")
 
 
