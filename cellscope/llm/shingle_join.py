@@ -49,19 +49,54 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(mix(total[:1]) + total[1:2]) + total[2:]).view(np.int64)[0])
 
 
+def _outline(shingles: np.ndarray) -> bytes | None:
+    """How many shingles fall into each of about as many hash ranges.
+
+    The smaller counts of two outlines add up to at least what both sets share, so
+    outlines rule out most pairs at a tenth of their texts' size.
+    """
+    counts = np.bincount((shingles >> _U(64 - _outline_bits(len(shingles)))).astype(np.int64),
+                         minlength=1 << _outline_bits(len(shingles)))
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def _outline_bits(n: int) -> int:
+    return max(n.bit_length() - 1, 1)
+
+
+def _most_shared(a: bytes, b: bytes) -> int:
+    one, two = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+    while len(one) != len(two):  # fold the finer one
+        if len(one) < len(two):
+            one, two = two, one
+        one = one.reshape(-1, 2).sum(1)
+    return int(np.minimum(one, two).sum())
+
+
+def _may_be_similar(share: tuple[int, int]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        num, den = share
+        for batch in batches:
+            keep = [a is None or b is None or _most_shared(a, b) * (num + den) >= together * num
+                    for together, a, b in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def _profile(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
             keys, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            outlines: list[bytes | None] = [None] * len(batch)
             for row, shingles in shingle_sets(batch.column(1), size):
                 sizes[row] = len(shingles)
                 if len(shingles):
-                    keys[row] = _set_key(shingles)
+                    keys[row], outlines[row] = _set_key(shingles), _outline(shingles)
                     np.add.at(counts, (shingles >> _U(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(keys), pa.nulls(len(batch), pa.int32()),
-                 pa.nulls(len(batch), pa.binary())], ["id", "n_shingles", "node", "slice", "counts"])
+                 pa.array(outlines, pa.binary())], ["id", "n_shingles", "node", "slice", "counts"])
         n = SKETCH_SLICES
         if counts.any():
             yield pa.RecordBatch.from_arrays(
@@ -126,6 +161,14 @@ def _compare(size: int):
     return run
 
 
+def likely_pairs(pairs: DataFrame, outlines: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """The pairs of ids whose outlines leave room for a link."""
+    one = outlines.selectExpr("id as a", "n as a_n", "outline as a_outline")
+    two = outlines.selectExpr("id as b", "n as b_n", "outline as b_outline")
+    return pairs.join(one, "a").join(two, "b").selectExpr("a", "b", "a_n + b_n as together", "a_outline", "b_outline") \
+        .mapInArrow(_may_be_similar(share), "a long, b long").distinct()
+
+
 def compare_pairs(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """``(a, b, common, together)``: sizes of the intersection and union for every pair of ids.
 
@@ -133,6 +176,7 @@ def compare_pairs(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     copy for a bounded number of them, so a pivot with many partners is spread
     over tasks.
     """
+    pairs = stored(docs.sparkSession, pairs, "likely-pairs")
     partners = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_n"))
     copies = partners.select("a", copies_for("_n").alias("_copies"))
     members = pairs.join(copies, "a").select(
@@ -161,6 +205,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     num, den = share
     profile = stored(spark, docs.mapInArrow(
         _profile(shingle_words), "id long, n_shingles long, node long, slice int, counts binary"), "shingle-profile")
+    outlines = profile.where("slice is null and id is not null").selectExpr("id", "n_shingles as n", "counts as outline")
     slices = profile.where("slice is not null").select("slice", "counts").groupBy("slice") \
         .applyInArrow(_sum_slices, "slice int, levels binary").orderBy("slice").collect()
     sets = profile.where("slice is null").select("id", "n_shingles", "node")
@@ -187,7 +232,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             F.col("p.id").alias("a"), F.col("p.n").alias("a_n"), F.col("p.place").alias("a_place"),
             F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place")) \
             .where(may_link).select("a", "b").distinct()
-        measured = stored(spark, compare_pairs(docs, pairs, shingle_words), "distances")
+        measured = stored(spark, compare_pairs(docs, likely_pairs(pairs, outlines, share), shingle_words), "distances")
         found = measured.where(f"common * {den} >= together * {num}").select("a", "b")
         links = found if links is None else links.unionByName(found)
         classes = _classes(links)
@@ -209,7 +254,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         f"a < b and a_class != b_class and {may_link}"
         # Triangle inequality; the small margin is for rounding.
         f" and (a_d is null or b_d is null or abs(a_d - b_d) <= {1 - num / den + 1e-9})").select("a", "b").distinct()
-    measured = compare_pairs(docs, pairs, shingle_words)
+    measured = compare_pairs(docs, likely_pairs(pairs, outlines, share), shingle_words)
     links = links.unionByName(measured.where(f"common * {den} >= together * {num}").select("a", "b"))
     classes = _classes(stored(spark, links, "links"))
     return sets.join(same_set.withColumnRenamed("id", "_first"), "node", "left") \
