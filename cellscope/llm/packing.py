@@ -13,6 +13,7 @@ The result equals best-fit decreasing over single pieces.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -28,48 +29,72 @@ from cellscope.llm.storage import stored
 #: Pieces ranked in one task.
 RANKED_TOGETHER = 100_000
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 PIECES = "id long, piece int, start long, length long, ids binary"
-_encoders: dict[str, tuple] = {}
+#: A word of Latin letters, which the vocabulary's rules neither part nor change but for case.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_encoders: dict[str, WordEncoder] = {}
 
 
-def _encoder(path: str):
-    """The ids of a text, word by word: the vocabulary never joins text across a space, so each
-    distinct word is tokenized once per worker."""
-    if path not in _encoders:
-        from tokenizers import Tokenizer
-        _encoders[path] = Tokenizer.from_file(path), {}
-    tokenizer, known = _encoders[path]
+class WordEncoder:
+    """Token ids of texts, as 32-bit little-endian numbers, with each distinct word tokenized once.
+
+    For vocabularies that fold case, split at spaces and between letters and
+    punctuation, and work on bytes. Plain words go straight to the merge rules;
+    all others take the tokenizer's whole way.
+    """
 
-    def encode(texts: list[str]) -> Iterator[np.ndarray]:
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        letters = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bytes_of = {x: letters.pre_tokenize_str(chr(x))[0][0] for x in (*range(0x61, 0x7B), *range(0xDF, 0x100))}
+
+    def _word(self, word: str) -> bytes:
+        if word[-1:] in (",", ".") and _PLAIN.fullmatch(word, 0, len(word) - 1):
+            return self._known_word(word[:-1].lower()) + self._known_word(word[-1])
+        if _PLAIN.fullmatch(word):
+            lower = word.lower()
+            if lower != word:
+                return self._known_word(lower)
+            ids = [x.id for x in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.bytes_of))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    def _known_word(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self._word(word)
+        return ids
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         rows = [x.replace("\n", " ").split(" ") for x in texts]
-        fresh = list(set(chain.from_iterable(rows)).difference(known))
-        new = {}
-        for at in range(0, len(fresh), 20_000):
-            part = fresh[at:at + 20_000]
-            new.update(zip(part, (tuple(x.ids) for x in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-        known_now = known | new if len(new) > REMEMBERED_WORDS else known
-        if known_now is known:
-            known.update(new)
-        for row in rows:
-            yield np.fromiter(chain.from_iterable(map(known_now.__getitem__, row)), "<u4")
-    return encode
+        for word in set(chain.from_iterable(rows)).difference(self.known):
+            self._known_word(word)
+        ids = [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        return ids
 
 
 def _cut(tokenizer_path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_path)
+        if tokenizer_path not in _encoders:
+            _encoders[tokenizer_path] = WordEncoder(tokenizer_path)
+        encode, end = _encoders[tokenizer_path].encode, np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 out: list[tuple] = []
                 for id_, ids in zip(batch.column(0).to_pylist(), encode(pc.fill_null(batch.column(1), "").to_pylist())):
-                    ids = np.append(ids, np.array([end_id], "<u4"))
-                    out += [(id_, k, k * length, len(part := ids[k * length:(k + 1) * length]), part.tobytes())
-                            for k in range(-(-len(ids) // length))]
+                    ids += end
+                    out += [(id_, k, k * length, len(part := ids[4 * k * length:4 * (k + 1) * length]) // 4, part)
+                            for k in range(-(-len(ids) // (4 * length)))]
                 columns = list(zip(*out))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
@@ -85,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     ``start`` counts the document's ids before a piece. ``ids`` holds 32-bit
     little-endian numbers. A null or empty text is one piece with ``end_id``
     alone. Rows repeating an id give their own pieces. ``tokenizer_path`` must be
-    readable on every executor, and its vocabulary must split at spaces.
+    readable on every executor; :class:`WordEncoder` says which vocabularies it suits.
     """
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .mapInArrow(_cut(tokenizer_path, length, end_id), PIECES).withColumnRenamed("id", id_col)
