@@ -29,7 +29,7 @@ from cellscope.llm.storage import stored
 #: Pieces ranked in one task.
 RANKED_TOGETHER = 100_000
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
 
 PIECES = "id long, piece int, start long, length long, ids binary"
 #: A word of Latin letters, which the vocabulary's rules neither part nor change but for case.
