@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 from cellscope.operators.grid import Grid, square_indexes
 from cellscope.session import shared_dir
 
-#: Upper bound on rounds; each round at least halves most label chains,
-#: so real inputs stop long before it.
-MAX_ROUNDS = 200
-
 
 def adjacency(squares: DataFrame, grid: Grid) -> DataFrame:
     """Directed edges ``(src, dst)`` between edge-adjacent squares of the
@@ -41,11 +37,11 @@ def adjacency(squares: DataFrame, grid: Grid) -> DataFrame:
     return probes.join(nodes.select(F.col("id").alias("dst")), "dst").select("src", "dst")
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, label)``: the smallest id of each node's component."""
     shared_dir(nodes.sparkSession)
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_edges = edges.join(labels.withColumnRenamed("id", "dst"), "dst") \
             .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_nbr"))
         hooked = labels.join(via_edges, "id", "left").select(
@@ -57,8 +53,7 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if not changed:
-            break
-    return labels
+            return labels
 
 
 def connected_squares(squares: DataFrame, grid: Grid) -> DataFrame:

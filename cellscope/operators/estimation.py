@@ -11,6 +11,8 @@ relaxation checkpoints its values every round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,14 @@ def _neighbour_edges(grid: Grid) -> DataFrame:
         "src", (F.lit(grid.nx) * F.col("ny_") + F.col("nx_") + 1).cast("int").alias("dst"))
 
 
-def gap_fill(measured: DataFrame, grid: Grid, max_rounds: int = 50, tolerance: float = 0.05) -> DataFrame:
+def gap_fill(measured: DataFrame, grid: Grid, tolerance: float = 0.05) -> DataFrame:
     """Every grid square with a serving RSRP estimate.
 
     ``measured`` holds ``id`` and ``meanRSRP`` of squares with reports;
     they keep their value. Each round an empty square takes the mean of its
     neighbours' current values (ignoring neighbours still empty). Rounds
     stop when no value moves by more than ``tolerance`` dB and no square
-    was newly filled, or after ``max_rounds``. Output: ``id``, ``xIndex``,
+    was newly filled. Output: ``id``, ``xIndex``,
     ``yIndex``, ``rsrp`` (null if unreachable), ``measured``, ``rounds``
     (the round that last changed the value).
     """
@@ -50,7 +52,7 @@ def gap_fill(measured: DataFrame, grid: Grid, max_rounds: int = 50, tolerance: f
         measured.select("id", F.col("meanRSRP").alias("fixed")), "id", "left")
     values = base.select("id", "fixed", F.col("fixed").alias("rsrp"),
                          F.lit(0).alias("rounds")).checkpoint()
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         around = edges.join(values.select(F.col("id").alias("dst"), "rsrp"), "dst") \
             .groupBy(F.col("src").alias("id")).agg(F.avg("rsrp").alias("_avg"))
         moved = values.join(around, "id", "left").select(

@@ -3,6 +3,8 @@ what arrives late, and how the stored labels and results look."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,10 @@ def _labels() -> list:
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count of each table, repeats and nulls included."""
-    return union_event_tables(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    """Row count of each table, repeats and nulls included; 0 for an empty one."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def result_profile(tables: dict[str, DataFrame]) -> DataFrame:

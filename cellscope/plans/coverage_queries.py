@@ -292,13 +292,12 @@ def overshooting_cells(spark: SparkSession, tables_dir: str, radius2: int = 100)
     return out.withColumn("far_share", F.col("far_lines") / F.col("lines"))
 
 
-def gap_filled_rsrp(spark: SparkSession, tables_dir: str, max_rounds: int = 50,
-                    tolerance: float = 0.05) -> DataFrame:
+def gap_filled_rsrp(spark: SparkSession, tables_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Every grid square with measured or neighbour-averaged serving RSRP."""
     inputs = CoverageInputs(spark, tables_dir)
     stats = cov.square_line_stats(inputs.located())
     measured = stats.select("id", (F.col("_s_rsrp") / (F.col("lines") * F.lit(1000.0))).alias("meanRSRP"))
-    return gap_fill(measured, inputs.grid, max_rounds, tolerance)
+    return gap_fill(measured, inputs.grid, tolerance)
 
 
 def _model_sites(inputs: CoverageInputs) -> DataFrame:

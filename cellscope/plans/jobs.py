@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import json
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,8 +190,8 @@ def current_coverage_table(spark: SparkSession, root: str, name: str) -> DataFra
 
 
 def _write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a one-line marker file through a rename, which is atomic on
-    HDFS-like stores."""
+    """Replace a one-line marker file through a rename that overwrites, so
+    readers always find the old or the new line."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -199,9 +200,11 @@ def _write_marker(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(temp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(temp, target)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(temp), fs.makeQualified(target), how)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -212,7 +215,7 @@ def main(argv: list[str] | None = None) -> None:
     k.add_argument("tables_dir")
     k.add_argument("url")
     k.add_argument("table")
-    k.add_argument("--as-of", default=kpi_queries.DEFAULT_AS_OF)
+    k.add_argument("--as-of", default=datetime.now(timezone.utc).isoformat(), help="the last full hour before this instant; now by default")
     k.add_argument("--properties", default="{}", help="JSON of JDBC options (user, password, driver)")
     c = sub.add_parser("coverage", help="rebuild the five coverage tables under a folder")
     c.add_argument("tables_dir")

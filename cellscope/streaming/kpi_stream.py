@@ -13,12 +13,15 @@ twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope.functions.time import DEFAULT_OFFSET_MINUTES, HOUR_MS, date_label, hour_label
 from cellscope.operators import kpi
+from cellscope.plans.kpi_queries import EVENTS_SQL
 from cellscope.session import scratch_path
 from cellscope.sources.events import EVENT_SCHEMA, EVENT_TABLES, union_event_tables
 from cellscope.sources.sinks import merge_by_key
@@ -104,45 +107,70 @@ def stream_hourly_kpis(spark: SparkSession, tables_dir: str, target: str | None
     return _kpi_rows(spark, target, schema)
 
 
+def _write_batches(target: str, offset_minutes: int, lateness_minutes: int):
+    """Write each micro-batch's partial counts as one new file.
+
+    A batch replayed after a failure gets a second file under its number;
+    readers take one of them, so nothing counts twice.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        close_ms = (F.col("hour_idx") + 1) * F.lit(HOUR_MS) + F.lit((lateness_minutes - offset_minutes) * 60_000)
+        on_time = F.coalesce(F.col("cell_ts") < F.timestamp_millis(close_ms), F.lit(False))
+        counts = kpi.table_counts(batch, measures={
+            "totalSample": on_time, "succSample": on_time & kpi.is_success(), "tooLate": ~on_time})
+        counts.repartition(1).write.parquet(f"{target}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+    return write
+
+
+def _count_by_closing(spark: SparkSession, tables_dir: str, lateness_minutes: int, target: str | None,
+                      checkpoint: str | None, offset_minutes: int) -> DataFrame:
+    """Process the files not seen yet and return the counts of all batches."""
+    target = target or scratch_path(spark, "kpi-stream-closing-counts")
+    checkpoint = checkpoint or scratch_path(spark, "kpi-stream-closing-checkpoint")
+    streams = {name: stream_source(spark, tables_dir, name) for name in EVENT_TABLES}
+    events = kpi.with_event_time(union_event_tables(streams), offset_minutes).where(F.col("hour_idx").isNotNull())
+    events.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True) \
+        .foreachBatch(_write_batches(target, offset_minutes, lateness_minutes)).start().awaitTermination()
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in _counts_schema(("totalSample", "succSample", "tooLate")).fields]
+    parts = spark.read.schema(", ".join([*fields, "batch long", "attempt string"])).parquet(target)
+    chosen = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    counts = [c for c in parts.columns if "__" in c]
+    return parts.join(chosen, ["batch", "attempt"]).groupBy(*GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def stream_hourly_kpis_with_lateness(spark: SparkSession, tables_dir: str, lateness_minutes: int = 60,
                                      target: str | None = None, checkpoint: str | None = None,
-                                     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
-                                     late_counts: dict | None = None) -> DataFrame:
+                                     offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
     """Streaming KPIs that close each hour ``lateness_minutes`` after it
     ends.
 
-    A row counts when it was written (``cell_ts``) before its hour's close;
-    later rows are counted apart in ``tooLate__all`` of the results table
-    (see :func:`too_late_rows`). The aggregation also groups by the close
-    time with a watermark on it, one hour past the lateness, so Spark drops
-    an hour's state once rows of hours well after its close stream in;
-    when rows arrive in write order, the watermark never removes a row the
-    close rule would count.
+    A row counts when it was written (``cell_ts``) before its hour's close,
+    in whatever file, order or run it arrives. Each micro-batch adds its
+    partial counts to ``target``; nothing is kept in memory between batches.
+    Pass the same ``target`` and ``checkpoint`` again to resume.
     """
-    target = target or scratch_path(spark, "kpi-stream-late-counts")
-    checkpoint = checkpoint or scratch_path(spark, "kpi-stream-late-checkpoint")
-    events = _events(spark, tables_dir, offset_minutes)
-    close_ms = (F.col("hour_idx") + 1) * F.lit(HOUR_MS) - F.lit(offset_minutes * 60_000) \
-        + F.lit(lateness_minutes * 60_000)
-    events = events.withColumn("close_ts", F.timestamp_millis(close_ms)) \
-        .withWatermark("close_ts", f"{lateness_minutes + 60} minutes")
-    on_time = F.coalesce(F.col("cell_ts") < F.col("close_ts"), F.lit(False))
-    measures = {"totalSample": on_time, "succSample": on_time & kpi.is_success(),
-                "tooLate": ~on_time}
-    counts = kpi.table_counts(events, keys=("close_ts", "hour_idx"), measures=measures) \
-        .drop("close_ts")
-    schema = _counts_schema(tuple(measures))
-    _run(counts, target, checkpoint, schema)
-    if late_counts is not None:
-        late_counts["target"] = target
-    return _kpi_rows(spark, target, schema)
-
-
-def too_late_rows(spark: SparkSession, target: str) -> DataFrame:
-    """Per table and local hour, the rows a lateness-bounded stream set
-    aside because they were written after the hour closed."""
-    grouped = spark.read.parquet(target)
-    late = grouped.groupBy("table_name", "hour_idx").agg(F.sum("tooLate__all").alias("late_rows"))
+    counts = _count_by_closing(spark, tables_dir, lateness_minutes, target, checkpoint, offset_minutes)
+    placed = counts.where("mme_info is not null and tac is not null")
+    return kpi.kpi_rows(kpi.expand_kpis(placed), date_label("hour_idx"), hour_label("hour_idx"))
+
+
+def stream_too_late_rows(spark: SparkSession, tables_dir: str, lateness_minutes: int = 60,
+                         target: str | None = None, checkpoint: str | None = None,
+                         offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+    """Per table and local hour, the rows that
+    :func:`stream_hourly_kpis_with_lateness` sets aside because they were
+    written after the hour closed."""
+    late = _count_by_closing(spark, tables_dir, lateness_minutes, target, checkpoint, offset_minutes) \
+        .groupBy("table_name", "hour_idx").agg(F.sum("tooLate__all").alias("late_rows"))
     return late.where(F.col("late_rows") > 0).select(
         "table_name", date_label("hour_idx").alias("date_id"), hour_label("hour_idx").alias("hour_id"),
         F.col("late_rows").cast("long"))
+
+
+#: Rows per table and local hour written an hour or more after their hour ended.
+TOO_LATE_ROWS_SQL = EVENTS_SQL + """
+SELECT table_name, key_date AS date_id, key_hour AS hour_id, CAST(count(*) AS BIGINT) AS late_rows
+FROM labelled WHERE hour_idx IS NOT NULL
+  AND epoch_us(cell_ts) >= ((hour_idx + 1) * 3600000 - 28800000 + 3600000) * 1000
+GROUP BY table_name, key_date, key_hour
+"""

@@ -4,6 +4,7 @@ reruns and restarts must not change the results."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellscope.plans import coverage_queries as cq
 from cellscope.plans import jobs
@@ -11,6 +12,7 @@ from cellscope.plans import kpi_queries as kq
 from cellscope.session import scratch_path
 from cellscope.sources.events import read_event_tables
 from cellscope.operators import kpi
+from cellscope.operators.event_audit import table_counts
 from cellscope.sources.sinks import merge_by_key
 from cellscope.streaming import coverage_stream, kpi_stream
 from tests.conftest import assert_same_rows
@@ -20,6 +22,7 @@ CASES = [
     (jobs.upsert_hourly_kpis, kq.EVERY_HOUR_KPIS_SQL),
     (kpi_stream.stream_hourly_kpis, kq.EVERY_HOUR_KPIS_SQL),
     (kpi_stream.stream_hourly_kpis_with_lateness, kq.ON_TIME_HOURLY_KPIS_SQL),
+    (kpi_stream.stream_too_late_rows, kpi_stream.TOO_LATE_ROWS_SQL),
     (jobs.deduplicate_report_lines, cq.DEDUPLICATED_LINES_SQL),
     (jobs.daily_serving_partitions, cq.DAILY_SERVING_COVERAGE_SQL),
     (jobs.export_grid_csv, cq.GRID_COVERAGE_SQL),
@@ -56,3 +59,26 @@ def test_refresh_switches_all_tables(spark, sf_small):
     assert set(counts) == {"ncell", "scell", "grid", "scell_avg", "ncell_avg", "rejects"}
     grid = jobs.current_coverage_table(spark, root, "grid")
     assert grid.count() == counts["grid"] == cq.grid_coverage(spark, sf_small).count()
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_files_over_several_runs_lose_no_row(spark, sf_small, newest_first):
+    """The tables delivered as two files each, in either order, over two runs."""
+    folder, target, checkpoint = (scratch_path(spark, x) for x in ("split", "counts", "progress"))
+    late = [scratch_path(spark, x) for x in ("late-counts", "late-progress")]
+    tables = read_event_tables(spark, sf_small)
+    for newer in (newest_first, not newest_first):
+        for name, df in tables.items():
+            middle = df.select(F.expr("percentile(unix_millis(cell_ts), 0.5)")).first()[0]
+            part = df.where((F.unix_millis("cell_ts") >= middle) == F.lit(newer))
+            part.write.mode("append").parquet(f"{folder}/{name}.parquet")
+        rows = kpi_stream.stream_hourly_kpis_with_lateness(spark, folder, 60, target, checkpoint)
+        too_late = kpi_stream.stream_too_late_rows(spark, folder, 60, *late)
+    assert_same_rows(rows, sf_small, kq.ON_TIME_HOURLY_KPIS_SQL)
+    assert_same_rows(too_late, sf_small, kpi_stream.TOO_LATE_ROWS_SQL)
+
+
+def test_empty_table_has_a_count(spark, sf_small):
+    tables = read_event_tables(spark, sf_small)
+    tables["tau_events"] = tables["tau_events"].limit(0)
+    assert {r.table_name: r.rows for r in table_counts(tables).collect()}["tau_events"] == 0
