@@ -13,8 +13,8 @@ rule out most pairs:
 3. **Recursion.** Documents of one class need no more comparing. A region that
    still holds several classes takes a next pivot as long as it is large; in
    small ones, pairs of different classes remain if their sizes, their places in
-   the order and, by the triangle inequality, their distances to the pivot allow
-   a link. These are compared exactly.
+   the order, their parities and, by the triangle inequality, their distances to
+   the pivot allow a link. These are compared exactly.
 
 No link is lost and none is guessed. Identical sets count as one document
 throughout, so groups of copies never form pairs. The global order comes from a
@@ -40,6 +40,8 @@ SKETCH_BITS = 18
 SKETCH_SLICES = 64
 #: Regions of more documents take further pivots before pairs are compared.
 PAIR_REGION = 4096
+#: Buckets of a set's parity; a multiple of 64 and a power of two.
+PARITY_BITS = 256
 _U = np.uint64
 
 
@@ -49,6 +51,15 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(mix(total[:1]) + total[1:2]) + total[2:]).view(np.int64)[0])
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of :data:`PARITY_BITS` hash buckets, whether it holds an odd number of shingles.
+
+    Buckets whose parities differ between two sets each hold a shingle that only one of them has.
+    """
+    odd = np.bincount((shingles & _U(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _outline(shingles: np.ndarray) -> bytes | None:
     """How many shingles fall into each of about as many hash ranges.
 
@@ -89,20 +100,22 @@ def _profile(size: int):
         for batch in batches:
             keys, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             outlines: list[bytes | None] = [None] * len(batch)
+            parities: list[np.ndarray | None] = [None] * len(batch)
             for row, shingles in shingle_sets(batch.column(1), size):
                 sizes[row] = len(shingles)
                 if len(shingles):
-                    keys[row], outlines[row] = _set_key(shingles), _outline(shingles)
+                    keys[row], outlines[row], parities[row] = _set_key(shingles), _outline(shingles), _parity(shingles)
                     np.add.at(counts, (shingles >> _U(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(keys), pa.nulls(len(batch), pa.int32()),
-                 pa.array(outlines, pa.binary())], ["id", "n_shingles", "node", "slice", "counts"])
+                 pa.array(outlines, pa.binary()), pa.array(parities, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "node", "slice", "counts", "parity"])
         n = SKETCH_SLICES
         if counts.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-                 pa.array(np.arange(n, dtype=np.int32)), pa.array([x.tobytes() for x in np.split(counts, n)], pa.binary())],
-                ["id", "n_shingles", "node", "slice", "counts"])
+                 pa.array(np.arange(n, dtype=np.int32)), pa.array([x.tobytes() for x in np.split(counts, n)], pa.binary()),
+                 pa.nulls(n, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "slice", "counts", "parity"])
     return run
 
 
@@ -204,7 +217,8 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     num, den = share
     profile = stored(spark, docs.mapInArrow(
-        _profile(shingle_words), "id long, n_shingles long, node long, slice int, counts binary"), "shingle-profile")
+        _profile(shingle_words), "id long, n_shingles long, node long, slice int, counts binary, parity array<long>"),
+        "shingle-profile")
     outlines = profile.where("slice is null and id is not null").selectExpr("id", "n_shingles as n", "counts as outline")
     slices = profile.where("slice is not null").select("slice", "counts").groupBy("slice") \
         .applyInArrow(_sum_slices, "slice int, levels binary").orderBy("slice").collect()
@@ -248,10 +262,16 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             break
         regions = regions.drop("_size")
 
-    one = regions.selectExpr("region", "id as a", "n as a_n", "place as a_place", "class as a_class", "distance as a_d")
-    two = regions.selectExpr("region", "id as b", "n as b_n", "place as b_place", "class as b_class", "distance as b_d")
+    parities = stored(spark, profile.where("n_shingles > 0 and id is not null").groupBy("id").agg(
+        F.first("parity").alias("parity")).join(regions.select("id").distinct(), "id"), "parities")
+    regions = regions.join(small_or_shuffled(parities), "id")
+    one, two = (regions.selectExpr("region", f"id as {x}", f"n as {x}_n", f"place as {x}_place", f"class as {x}_class",
+                                   f"distance as {x}_d", f"parity as {x}_parity") for x in "ab")
+    differing = " + ".join(f"bit_count(a_parity[{k}] ^ b_parity[{k}])" for k in range(PARITY_BITS // 64))
     pairs = one.join(two, "region").where(
         f"a < b and a_class != b_class and {may_link}"
+        # Linked sets differ in few shingles for their sizes, and in as many buckets at most.
+        f" and ({differing}) * {num + den}L <= (a_n + b_n) * {den - num}L"
         # Triangle inequality; the small margin is for rounding.
         f" and (a_d is null or b_d is null or abs(a_d - b_d) <= {1 - num / den + 1e-9})").select("a", "b").distinct()
     measured = compare_pairs(docs, likely_pairs(pairs, outlines, share), shingle_words)
