@@ -15,7 +15,7 @@ lines of a hot cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +29,25 @@ def _milli(col: str):
     return F.round(F.col(col) * F.lit(1000)).cast("long")
 
 
+def line_groups(located: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Located lines reduced in one pass to what all coverage statistics need.
+
+    Two kinds of rows come out of a single scan and shuffle: one per square,
+    serving cell and report (``_by_report`` true; they count reports), and one
+    per square, serving cell and carrier/PCI texts of both sides, with line
+    counts and sums. :func:`serving_from` and :func:`neighbours_from` finish
+    them.
+    """
+    cell = [*keys, "id", "ecgi"]
+    texts = ["LteScEarfcn", "LteScPci", "LteNcEarfcn", "LteNcPci"]
+    return located.groupingSets([[*cell, "reportid"], [*cell, *texts]], *cell, "reportid", *texts).agg(
+        (F.grouping("reportid") == 0).alias("_by_report"), *_sums("Sc"), *_sums("Nc"), F.count(F.lit(1)).alias("_n"))
+
+
+def _sums(side: str) -> list[Column]:
+    return [F.sum(_milli(f"Lte{side}{value}")).alias(f"_s_{side}{value}") for value in ("RSRP", "RSRQ")]
+
+
 def serving_stats(located: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per square and serving cell (and any extra ``keys``, such as a day):
     distinct reports, line means of serving RSRP and RSRQ, and the group's
@@ -37,17 +56,20 @@ def serving_stats(located: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     Output: ``*keys, id, ecgi, LteScEarfcn, LteScPci, reportNum, LteScRSRP,
     LteScRSRQ`` plus ``_lines``, ``_t_rsrp``, ``_t_rsrq`` for later use.
     """
-    per_report = located.groupBy(*keys, "id", "ecgi", "reportid").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(_milli("LteScRSRP")).alias("_s_rsrp"),
-        F.sum(_milli("LteScRSRQ")).alias("_s_rsrq"),
-        F.array_min(F.collect_set(F.struct("LteScEarfcn", "LteScPci"))).alias("_pair"))
-    per_cell = per_report.groupBy(*keys, "id", "ecgi").agg(
-        F.count("reportid").alias("reportNum"),
-        F.sum("_n").alias("_lines"),
-        F.sum("_s_rsrp").alias("_s_rsrp"),
-        F.sum("_s_rsrq").alias("_s_rsrq"),
-        F.array_min(F.collect_set("_pair")).alias("_pair"))
+    return serving_from(line_groups(located, keys), keys)
+
+
+def serving_from(groups: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`serving_stats` from the rows of :func:`line_groups`."""
+    def of_lines(value: str | Column) -> Column:
+        return F.when(~F.col("_by_report"), F.col(value) if isinstance(value, str) else value)
+
+    per_cell = groups.groupBy(*keys, "id", "ecgi").agg(
+        F.count(F.when(F.col("_by_report"), F.col("reportid"))).alias("reportNum"),
+        F.sum(of_lines("_n")).alias("_lines"),
+        F.sum(of_lines("_s_ScRSRP")).alias("_s_rsrp"),
+        F.sum(of_lines("_s_ScRSRQ")).alias("_s_rsrq"),
+        F.min(of_lines(F.struct("LteScEarfcn", "LteScPci"))).alias("_pair"))
     return per_cell.select(
         *keys, "id", "ecgi",
         F.col("_pair")["LteScEarfcn"].alias("LteScEarfcn"),
@@ -66,26 +88,29 @@ SERVING_COLUMNS = ("id", "ecgi", "LteScEarfcn", "LteScPci", "reportNum", "LteScR
 def neighbour_stats(located: DataFrame) -> DataFrame:
     """Per square, neighbour carrier and PCI (as text): line count and line
     means of neighbour RSRP and RSRQ; plus ``_t_rsrp``, ``_t_rsrq``."""
-    groups = located.groupBy("id", "LteNcEarfcn", "LteNcPci").agg(
-        F.count(F.lit(1)).alias("reportNum"),
-        F.sum(_milli("LteNcRSRP")).alias("_s_rsrp"),
-        F.sum(_milli("LteNcRSRQ")).alias("_s_rsrq"))
+    return _neighbour_means(located.groupBy("id", "LteNcEarfcn", "LteNcPci").agg(
+        F.count(F.lit(1)).alias("reportNum"), *_sums("Nc")))
+
+
+def neighbours_from(groups: DataFrame) -> DataFrame:
+    """:func:`neighbour_stats` from the rows of :func:`line_groups`."""
+    return _neighbour_means(groups.where(~F.col("_by_report")).groupBy("id", "LteNcEarfcn", "LteNcPci").agg(
+        F.sum("_n").alias("reportNum"), F.sum("_s_NcRSRP").alias("_s_NcRSRP"),
+        F.sum("_s_NcRSRQ").alias("_s_NcRSRQ")))
+
+
+def _neighbour_means(groups: DataFrame) -> DataFrame:
     return groups.select(
         "id", "LteNcEarfcn", "LteNcPci", F.col("reportNum").cast("long"),
-        (mean_tenths("_s_rsrp", "reportNum") / F.lit(10.0)).alias("LteNcRSRP"),
-        (mean_tenths("_s_rsrq", "reportNum") / F.lit(10.0)).alias("LteNcRSRQ"),
-        mean_tenths("_s_rsrp", "reportNum").alias("_t_rsrp"),
-        mean_tenths("_s_rsrq", "reportNum").alias("_t_rsrq"))
+        (mean_tenths("_s_NcRSRP", "reportNum") / F.lit(10.0)).alias("LteNcRSRP"),
+        (mean_tenths("_s_NcRSRQ", "reportNum") / F.lit(10.0)).alias("LteNcRSRQ"),
+        mean_tenths("_s_NcRSRP", "reportNum").alias("_t_rsrp"),
+        mean_tenths("_s_NcRSRQ", "reportNum").alias("_t_rsrq"))
 
 
 NEIGHBOUR_COLUMNS = ("id", "LteNcEarfcn", "LteNcPci", "reportNum", "LteNcRSRP", "LteNcRSRQ")
 
 
-def public(df: DataFrame) -> DataFrame:
-    """Drop the helper columns (names starting with ``_``)."""
-    return df.select(*[c for c in df.columns if not c.startswith("_")])
-
-
 def carrier_means(stats: DataFrame, carrier: str) -> DataFrame:
     """Per square and carrier: report-weighted means of the already rounded
     group means, rounded again, and the total weight."""

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cellscope.functions.geo import grid_distance
 from cellscope.operators.coverage import NEIGHBOUR_COLUMNS
@@ -69,14 +68,27 @@ def site_candidates(unmatched: DataFrame, sites: DataFrame, grid: Grid,
                          *[c for c in unmatched.columns if c.startswith("_t_")])
 
 
-def nearest_site(candidates: DataFrame) -> DataFrame:
-    """The closest candidate of each group (ties by lowest cell id), or its
-    null row. Spark applies the rank limit per partition before the
-    shuffle, so each group keeps one row per task."""
-    order = Window.partitionBy("id", "LteNcEarfcn", "LteNcPci") \
-        .orderBy(F.col("distance").asc_nulls_last(), F.col("ecgi").asc_nulls_last())
-    best = candidates.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1)
-    return best.drop("_rn", "distance").withColumn("matchType", F.lit(NEAREST_MATCH))
+def nearest_site(unmatched: DataFrame, sites: DataFrame, grid: Grid,
+                 site_count: int | None = None) -> DataFrame:
+    """The closest site of each group's carrier and PCI (ties by lowest cell
+    id); a null ``ecgi`` without any.
+
+    The sites of one carrier and PCI travel as one array, so a group stays one
+    row: there is no expansion to candidates and no ranking.
+    """
+    gx, gy = square_indexes(grid)
+    groups = unmatched.withColumn("_gx", gx).withColumn("_gy", gy) \
+        .withColumn("_e", F.col("LteNcEarfcn").try_cast("int")) \
+        .withColumn("_p", F.col("LteNcPci").try_cast("int"))
+    reused = sites.groupBy(F.col("earfcn").alias("_se"), F.col("pci").alias("_sp")).agg(
+        F.collect_set(F.struct("xIndex", "yIndex", "ecgi")).alias("_sites"))
+    joined = groups.join(_sites_side(reused, site_count),
+                         (F.col("_e") == F.col("_se")) & (F.col("_p") == F.col("_sp")), "left")
+    closest = F.array_min(F.transform("_sites", lambda site: F.struct(
+        grid_distance(F.col("_gx"), F.col("_gy"), site["xIndex"], site["yIndex"]).alias("distance"),
+        site["ecgi"].alias("ecgi"))))
+    return joined.select(*NEIGHBOUR_COLUMNS, closest["ecgi"].alias("ecgi"),
+                         F.lit(NEAREST_MATCH).alias("matchType"))
 
 
 def resolve_neighbours(neighbours: DataFrame, serving: DataFrame, sites: DataFrame,
@@ -86,7 +98,7 @@ def resolve_neighbours(neighbours: DataFrame, serving: DataFrame, sites: DataFra
     matched = matched_all.where(F.col("ecgi").isNotNull()) \
         .withColumn("matchType", F.lit(SERVING_MATCH))
     unmatched = matched_all.where(F.col("ecgi").isNull()).drop("ecgi")
-    nearest = nearest_site(site_candidates(unmatched, sites, grid, site_count))
+    nearest = nearest_site(unmatched, sites, grid, site_count)
     cols = [*NEIGHBOUR_COLUMNS, "ecgi", "matchType"]
     return nearest.select(*cols).unionByName(matched.select(*cols))
 
@@ -119,13 +131,14 @@ def band_match(neighbours: DataFrame, sites: DataFrame, grid: Grid, reach: int =
     return joined.select(*NEIGHBOUR_COLUMNS, F.col("_site").alias("ecgi")).distinct()
 
 
-def neighbour_relations(located: DataFrame, resolved: DataFrame) -> DataFrame:
+def neighbour_relations(groups: DataFrame, resolved: DataFrame) -> DataFrame:
     """Measured relations between serving cells and resolved neighbour
     cells: each located line counts once per resolved row of its neighbour
-    group. Lines are first reduced to (group, serving cell) counts, so
-    the join works on aggregated rows."""
-    per_group = located.groupBy("id", "LteNcEarfcn", "LteNcPci", "ecgi").agg(
-        F.count(F.lit(1)).alias("_lines")).withColumnRenamed("ecgi", "serving_ecgi")
+    group. ``groups`` are the lines as reduced by
+    :func:`cellscope.operators.coverage.line_groups`, so the join works on
+    aggregated rows."""
+    per_group = groups.where(~F.col("_by_report")).groupBy("id", "LteNcEarfcn", "LteNcPci", "ecgi").agg(
+        F.sum("_n").alias("_lines")).withColumnRenamed("ecgi", "serving_ecgi")
     targets = resolved.where(F.col("ecgi").isNotNull()).select(
         "id", "LteNcEarfcn", "LteNcPci", F.col("ecgi").alias("neighbour_ecgi"))
     pairs = per_group.join(targets, ["id", "LteNcEarfcn", "LteNcPci"])

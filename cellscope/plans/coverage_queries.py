@@ -18,7 +18,8 @@ from cellscope.operators import sites as st
 from cellscope.operators.clusters import connected_squares
 from cellscope.operators.estimation import fit_rsrp_model, gap_fill, predict_rsrp, training_rows
 from cellscope.operators.grid import Grid, assign_squares, load_grid
-from cellscope.sources.catalogue import catalogue_columns, read_grid_table, read_site_table
+from cellscope.session import shared_dir
+from cellscope.sources.catalogue import catalogue_columns, read_grid_csv, read_grid_table, read_site_table
 from cellscope.sources.events import table_path
 from cellscope.sources.reports import (
     PARSED_COLUMNS,
@@ -26,6 +27,7 @@ from cellscope.sources.reports import (
     file_day,
     known_id_lines,
     parse_lines,
+    read_line_files,
     read_line_table,
     reject_lines,
 )
@@ -40,15 +42,22 @@ _GRIDS: dict[tuple[str, str], Grid] = {}
 
 
 class CoverageInputs:
-    """The three coverage inputs of a folder, read with declared schemas."""
+    """The three coverage inputs of a folder, read with declared schemas.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``line_files`` (paths or globs of raw report files) and ``grid_csv`` take
+    the place of the folder's line and grid tables.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, line_files: list[str] | None = None,
+                 grid_csv: str | None = None):
         self.spark = spark
-        self.lines = read_line_table(spark, table_path(tables_dir, "mr_lines"))
-        self.grid_path = table_path(tables_dir, "grid_squares")
-        self.grid_raw = read_grid_table(spark, self.grid_path)
+        self.lines = read_line_files(spark, line_files) if line_files else \
+            read_line_table(spark, table_path(tables_dir, "mr_lines"))
+        self.grid_path = grid_csv or table_path(tables_dir, "grid_squares")
+        self.grid_raw = read_grid_csv(spark, grid_csv) if grid_csv else read_grid_table(spark, self.grid_path)
         self.sites = read_site_table(spark, table_path(tables_dir, "cell_sites"))
         self._grid: Grid | None = None
+        self._groups: DataFrame | None = None
 
     @property
     def grid(self) -> Grid:
@@ -71,9 +80,21 @@ class CoverageInputs:
     def neighbours(self) -> DataFrame:
         return cov.neighbour_stats(self.located())
 
+    def line_groups(self) -> DataFrame:
+        """The located lines, parsed and reduced once and kept in the shared
+        checkpoint folder for all statistics built on them."""
+        if self._groups is None:
+            shared_dir(self.spark)
+            self._groups = cov.line_groups(self.located()).checkpoint()
+        return self._groups
+
+    def serving_matches(self) -> DataFrame:
+        groups = self.line_groups()
+        return nb.serving_match(cov.neighbours_from(groups), cov.serving_from(groups))
+
     def resolved(self) -> DataFrame:
-        located = self.located()
-        return nb.resolve_neighbours(cov.neighbour_stats(located), cov.serving_stats(located),
+        groups = self.line_groups()
+        return nb.resolve_neighbours(cov.neighbours_from(groups), cov.serving_from(groups),
                                      self.located_sites(), self.grid, self.site_count())
 
     def site_count(self) -> int:
@@ -333,16 +354,11 @@ def rsrp_prediction(spark: SparkSession, tables_dir: str, reach: int = 20) -> Da
 
 def neighbour_serving_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbour groups with the serving cells that explain them."""
-    inputs = CoverageInputs(spark, tables_dir)
-    located = inputs.located()
-    matched = nb.serving_match(cov.neighbour_stats(located), cov.serving_stats(located))
-    return matched.select(*cov.NEIGHBOUR_COLUMNS, "ecgi")
+    return CoverageInputs(spark, tables_dir).serving_matches().select(*cov.NEIGHBOUR_COLUMNS, "ecgi")
 
 
 def _unmatched(inputs: CoverageInputs) -> DataFrame:
-    located = inputs.located()
-    matched = nb.serving_match(cov.neighbour_stats(located), cov.serving_stats(located))
-    return matched.where(F.col("ecgi").isNull()).drop("ecgi")
+    return inputs.serving_matches().where(F.col("ecgi").isNull()).drop("ecgi")
 
 
 def neighbour_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,9 +372,7 @@ def neighbour_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmatched neighbour groups resolved to their nearest site."""
     inputs = CoverageInputs(spark, tables_dir)
-    cands = nb.site_candidates(_unmatched(inputs), inputs.located_sites(), inputs.grid,
-                               inputs.site_count())
-    return nb.nearest_site(cands).select(*cov.NEIGHBOUR_COLUMNS, "ecgi", "matchType")
+    return nb.nearest_site(_unmatched(inputs), inputs.located_sites(), inputs.grid, inputs.site_count())
 
 
 def band_matches(spark: SparkSession, tables_dir: str, reach: int = 2) -> DataFrame:
@@ -371,7 +385,7 @@ def band_matches(spark: SparkSession, tables_dir: str, reach: int = 2) -> DataFr
 def neighbour_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving cell to resolved neighbour cell relations."""
     inputs = CoverageInputs(spark, tables_dir)
-    return nb.neighbour_relations(inputs.located(), inputs.resolved())
+    return nb.neighbour_relations(inputs.line_groups(), inputs.resolved())
 
 
 def unresolved_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

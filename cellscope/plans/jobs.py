@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from cellscope.operators import coverage as cov
 from cellscope.operators import kpi
 from cellscope.operators import neighbours as nb
-from cellscope.plans import kpi_queries
+from cellscope.plans import coverage_queries, kpi_queries
 from cellscope.plans.coverage_queries import CoverageInputs
 from cellscope.session import build_session, scratch_path, shared_dir
 from cellscope.sources.events import read_event_tables
@@ -61,6 +61,17 @@ def run_hourly_kpis(spark: SparkSession, tables_dir: str, url: str, table: str,
     return rows
 
 
+def append_last_hour_kpis(spark: SparkSession, tables_dir: str, path: str | None = None,
+                          as_of: str = kpi_queries.DEFAULT_AS_OF) -> DataFrame:
+    """Append the KPIs of the last full hour to the results table at ``path``
+    (a new folder by default) and return them. They are computed once."""
+    path = path or scratch_path(spark, "kpi-results")
+    shared_dir(spark)
+    rows = kpi_queries.last_hour_kpis(spark, tables_dir, as_of).checkpoint()
+    rows.write.mode("append").parquet(path)
+    return rows
+
+
 def write_hourly_kpis(rows: DataFrame, path: str) -> None:
     """Write KPI rows partitioned by local date and hour, replacing exactly
     the hours present in ``rows``: a rerun of an hour replaces it, and a
@@ -139,12 +150,68 @@ def export_grid_csv(spark: SparkSession, tables_dir: str, path: str | None = Non
 COVERAGE_TABLES = ("ncell", "scell", "grid", "scell_avg", "ncell_avg")
 
 
-def coverage_tables(inputs: CoverageInputs, located: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five coverage outputs from one set of located lines; the two
-    statistics tables are persisted because three outputs read each."""
-    located = located if located is not None else inputs.located()
-    serving = cov.serving_stats(located).persist()
-    neighbours = cov.neighbour_stats(located).persist()
+def replace_table(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Replace the table at ``root`` and return it as written.
+
+    The rows go to a new ``root/run=<id>`` folder; once they are complete,
+    ``root/CURRENT`` names it. Readers find the old table or the new one, and
+    earlier runs stay until someone removes them.
+    """
+    root = root.rstrip("/")
+    run = scratch_path(spark, "run").rsplit("/", 1)[-1]
+    rows.write.mode("errorifexists").parquet(f"{root}/run={run}")
+    _write_marker(spark, f"{root}/CURRENT", run)
+    return current_table(spark, root)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`replace_table` last wrote to ``root``."""
+    run = spark.read.text(f"{root.rstrip('/')}/CURRENT").first()[0].strip()
+    return spark.read.parquet(f"{root.rstrip('/')}/run={run}")
+
+
+def replace_serving_coverage(spark: SparkSession, tables_dir: str, root: str | None = None,
+                             rejects_root: str | None = None) -> DataFrame:
+    """Replace the serving-cell coverage table, and the quarantine of the lines it could not use."""
+    quarantine_lines(spark, tables_dir, rejects_root)
+    return replace_table(spark, coverage_queries.serving_coverage(spark, tables_dir),
+                         root or scratch_path(spark, "coverage-scell"))
+
+
+def replace_neighbour_coverage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the neighbour-cell coverage table."""
+    return replace_table(spark, coverage_queries.neighbour_coverage(spark, tables_dir),
+                         root or scratch_path(spark, "coverage-ncell"))
+
+
+def replace_grid_coverage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the grid summary table."""
+    return replace_table(spark, coverage_queries.grid_coverage(spark, tables_dir),
+                         root or scratch_path(spark, "coverage-grid"))
+
+
+def replace_serving_carrier_coverage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the table of serving means per square and carrier."""
+    return replace_table(spark, coverage_queries.serving_carrier_coverage(spark, tables_dir),
+                         root or scratch_path(spark, "coverage-scell-avg"))
+
+
+def replace_neighbour_carrier_coverage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the table of neighbour means per square and carrier."""
+    return replace_table(spark, coverage_queries.neighbour_carrier_coverage(spark, tables_dir),
+                         root or scratch_path(spark, "coverage-ncell-avg"))
+
+
+def quarantine_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the quarantine table of unusable report lines."""
+    return replace_table(spark, coverage_queries.rejected_lines(spark, tables_dir),
+                         root or scratch_path(spark, "line-rejects"))
+
+
+def coverage_tables(inputs: CoverageInputs) -> dict[str, DataFrame]:
+    """The five coverage outputs from one reduction of the located lines."""
+    groups = inputs.line_groups()
+    serving, neighbours = cov.serving_from(groups), cov.neighbours_from(groups)
     return {
         "ncell": nb.resolve_neighbours(neighbours, serving, inputs.located_sites(), inputs.grid,
                                        inputs.site_count()),
@@ -155,23 +222,23 @@ def coverage_tables(inputs: CoverageInputs, located: DataFrame | None = None) ->
     }
 
 
-def refresh_coverage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def refresh_coverage(spark: SparkSession, tables_dir: str, root: str | None = None,
+                     line_files: list[str] | None = None, grid_csv: str | None = None) -> DataFrame:
     """The coverage job: from raw lines, grid and sites to all five coverage
     tables, replaced together.
 
-    The located lines are computed once and checkpointed (to the shared
-    checkpoint folder, so a lost executor does not send the five writes
-    back to the raw text). Rejected lines go to a quarantine table. All
+    The lines and the grid come from the folder's tables, or from raw report
+    files and a CSV file where these are given. The located lines are reduced
+    once and checkpointed (to the shared checkpoint folder, so a lost executor
+    does not send the five writes back to the raw text). Rejected lines go to a quarantine table. All
     tables of a run are written under ``root/run=<id>/``; only when every
     write has committed is ``root/CURRENT`` replaced with the new run id,
     so readers see either the old five tables or the new five. Returns the
     tables written with their row counts.
     """
     root = (root or scratch_path(spark, "coverage")).rstrip("/")
-    shared_dir(spark)
-    inputs = CoverageInputs(spark, tables_dir)
-    located = inputs.located().checkpoint()
-    outputs = coverage_tables(inputs, located)
+    inputs = CoverageInputs(spark, tables_dir, line_files, grid_csv)
+    outputs = coverage_tables(inputs)
     outputs["rejects"] = reject_lines(inputs.lines)
     run = scratch_path(spark, "run").rsplit("/", 1)[-1]
     written = {}
@@ -220,13 +287,15 @@ def main(argv: list[str] | None = None) -> None:
     c = sub.add_parser("coverage", help="rebuild the five coverage tables under a folder")
     c.add_argument("tables_dir")
     c.add_argument("root")
+    c.add_argument("--line-files", nargs="+", help="raw report files or globs, instead of the table mr_lines")
+    c.add_argument("--grid-csv", help="grid as CSV with a header, instead of the table grid_squares")
     args = parser.parse_args(argv)
     spark = build_session(f"cellscope-{args.job}")
     if args.job == "kpi":
         run_hourly_kpis(spark, args.tables_dir, args.url, args.table, args.as_of,
                         json.loads(args.properties))
     else:
-        refresh_coverage(spark, args.tables_dir, args.root).show(truncate=False)
+        refresh_coverage(spark, args.tables_dir, args.root, args.line_files, args.grid_csv).show(truncate=False)
     spark.stop()
 
 

@@ -72,9 +72,9 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, schema: T.S
 
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV at ``path`` (a folder holding one part file) with a
-    header line and the rows of ``df``. One file means one writer task; the
+    header line and the rows of ``df``. Only the write itself runs in one task; the
     inputs written this way are bounded summaries, not fact tables."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def table_row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

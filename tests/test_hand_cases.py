@@ -16,6 +16,7 @@ from cellscope.operators import neighbours as nb
 from cellscope.operators.clusters import connected_squares
 from cellscope.operators.grid import GridError, assign_squares, load_grid
 from cellscope.operators.sites import locate_sites
+from cellscope.plans.coverage_queries import CoverageInputs
 from cellscope.sources.events import EVENT_SCHEMA, salted_range_condition
 from cellscope.sources.reports import LINE_SCHEMA, parse_lines, reject_lines
 
@@ -148,6 +149,25 @@ def test_coverage_pipeline_on_one_square(spark):
     assert [(r.avgRSRP, r.avgRSRQ, r.reportNumSum) for r in ncarrier] == [(-98.8, -10.0, 5)]
 
 
+def test_nearest_site_ties_and_unreadable_pci(spark):
+    grid = load_grid(_grid(spark))
+    groups = spark.createDataFrame(
+        [(6, "100", pci, 1, -90.0, -10.0) for pci in ("7", "07", "7x", "8")],
+        "id int, LteNcEarfcn string, LteNcPci string, reportNum long, LteNcRSRP double, LteNcRSRQ double")
+    # Square 6 is at (1, 1): two sites at distance 1, one farther, listed out of order.
+    sites = spark.createDataFrame(
+        [("31-1", 7, 100, 2, 1), ("30-1", 7, 100, 1, 2), ("10-1", 7, 100, 3, 3), ("31-1", 7, 100, 2, 1)],
+        "ecgi string, pci int, earfcn int, xIndex int, yIndex int")
+    got = {r.LteNcPci: r.ecgi for r in nb.nearest_site(groups, sites, grid).collect()}
+    assert got == {"7": "30-1", "07": "30-1", "7x": None, "8": None}
+
+
+def test_coverage_statistics_parse_lines_once(spark, sf_small):
+    inputs = CoverageInputs(spark, sf_small)
+    relations = nb.neighbour_relations(inputs.line_groups(), inputs.resolved())
+    assert "mr_lines" not in relations._jdf.queryExecution().toString()
+
+
 def test_exact_half_rounding(spark):
     # Means that land exactly on a half round away from zero.
     text = [_line("c", "a", "1", "-102.6", "1", "-1"), _line("c", "b", "1", "-102.7", "1", "-1")]

@@ -23,6 +23,13 @@ CASES = [
     (kpi_stream.stream_hourly_kpis, kq.EVERY_HOUR_KPIS_SQL),
     (kpi_stream.stream_hourly_kpis_with_lateness, kq.ON_TIME_HOURLY_KPIS_SQL),
     (kpi_stream.stream_too_late_rows, kpi_stream.TOO_LATE_ROWS_SQL),
+    (jobs.append_last_hour_kpis, kq.LAST_HOUR_KPIS_SQL),
+    (jobs.replace_serving_coverage, cq.SERVING_COVERAGE_SQL),
+    (jobs.replace_neighbour_coverage, cq.NEIGHBOUR_COVERAGE_SQL),
+    (jobs.replace_grid_coverage, cq.GRID_COVERAGE_SQL),
+    (jobs.replace_serving_carrier_coverage, cq.SERVING_CARRIER_COVERAGE_SQL),
+    (jobs.replace_neighbour_carrier_coverage, cq.NEIGHBOUR_CARRIER_COVERAGE_SQL),
+    (jobs.quarantine_lines, cq.REJECTED_LINES_SQL),
     (jobs.deduplicate_report_lines, cq.DEDUPLICATED_LINES_SQL),
     (jobs.daily_serving_partitions, cq.DAILY_SERVING_COVERAGE_SQL),
     (jobs.export_grid_csv, cq.GRID_COVERAGE_SQL),
@@ -35,6 +42,29 @@ def test_query_matches_sql(spark, sf_small, query, sql):
     assert_same_rows(query(spark, sf_small), sf_small, sql)
 
 
+def test_two_runs_append_twice_and_replace_once(spark, sf_small):
+    results, serving, rejects = (scratch_path(spark, name) for name in ("kpi-results", "scell", "rejects"))
+    for _ in range(2):
+        hour = jobs.append_last_hour_kpis(spark, sf_small, results).count()
+        squares = jobs.replace_serving_coverage(spark, sf_small, serving, rejects).count()
+    assert hour and spark.read.parquet(results).count() == 2 * hour
+    assert_same_rows(jobs.current_table(spark, serving), sf_small, cq.SERVING_COVERAGE_SQL)
+    assert jobs.current_table(spark, serving).count() == squares
+    assert_same_rows(jobs.current_table(spark, rejects), sf_small, cq.REJECTED_LINES_SQL)
+
+
+def test_coverage_job_reads_report_files_and_a_grid_csv(spark, sf_small):
+    files, grid, from_tables, from_files = (
+        scratch_path(spark, name) for name in ("report-files", "grid-csv", "coverage", "coverage"))
+    spark.read.parquet(f"{sf_small}/mr_lines.parquet").select("value").write.text(files)
+    spark.read.parquet(f"{sf_small}/grid_squares.parquet").write.option("header", True).csv(grid)
+    jobs.refresh_coverage(spark, sf_small, from_tables)
+    jobs.refresh_coverage(spark, sf_small, from_files, [files], grid)
+    for name in jobs.COVERAGE_TABLES:
+        one, two = (jobs.current_coverage_table(spark, root, name) for root in (from_tables, from_files))
+        assert one.count() and one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
+
+
 def test_repeated_merge_changes_nothing(spark, sf_small):
     path = scratch_path(spark, "merge-twice")
     first = jobs.upsert_hourly_kpis(spark, sf_small, path)
