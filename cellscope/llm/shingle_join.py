@@ -24,6 +24,7 @@ and this one keeps widely shared passages out of most regions.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,8 @@ from cellscope.llm.storage import copies_for, small_or_shuffled, stored
 from cellscope.llm.text_arrays import mix, shingle_sets
 from cellscope.operators.clusters import component_labels
 
-#: Counters of the shingle sketch, and the rows it is summed in.
-SKETCH_BITS = 18
+#: Counters of the shingle sketch (one byte each once summed), and the rows it is summed in.
+SKETCH_BITS = 24
 SKETCH_SLICES = 64
 #: Regions of more documents take further pivots before pairs are compared.
 PAIR_REGION = 4096
@@ -101,15 +102,16 @@ def _profile(size: int):
         if counts.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-                 pa.array(np.arange(n, dtype=np.int32)), pa.array([x.tobytes() for x in np.split(counts, n)], pa.binary())],
+                 pa.array(np.arange(n, dtype=np.int32)),
+                 pa.array([zlib.compress(np.minimum(x, 255).astype(np.uint8), 1) for x in np.split(counts, n)], pa.binary())],
                 ["id", "n_shingles", "node", "slice", "counts"])
     return run
 
 
 def _sum_slices(table: pa.Table) -> pa.Table:
     total = np.zeros((1 << SKETCH_BITS) // SKETCH_SLICES, np.uint64)
-    for counts in table["counts"].to_pylist():
-        total += np.frombuffer(counts, np.uint32)
+    for counts in table["counts"]:
+        total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)
     levels = np.floor(2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
     return pa.table({"slice": table["slice"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
