@@ -120,10 +120,27 @@ def fit_rsrp_model(training: DataFrame):
 def predict_rsrp(model, empty_squares: DataFrame, sites: DataFrame, grid: Grid,
                  reach: int = 20) -> DataFrame:
     """For each empty square, the site within ``reach`` squares (on both
-    axes) with the highest predicted RSRP. Sites are expanded over blocks
-    of ``reach + 1`` squares, so each square meets only nearby sites."""
+    axes) with the highest predicted RSRP. The reach doubles for squares
+    that have no site so near, until it spans the grid, so every square
+    gets a prediction if any site exists."""
+    shared_dir(empty_squares.sparkSession)
+    left = empty_squares.select("id").distinct().checkpoint()
+    found = None
+    while True:
+        best = _best_site_within(model, left, sites, grid, reach).checkpoint()
+        found = best if found is None else found.unionByName(best)
+        left = left.join(best, "id", "left_anti").checkpoint()
+        if reach >= max(grid.nx, grid.ny) or left.isEmpty():
+            return found
+        reach *= 2
+
+
+def _best_site_within(model, squares: DataFrame, sites: DataFrame, grid: Grid, reach: int) -> DataFrame:
+    """The best predicted site of each square that has one within ``reach``.
+    Sites are expanded over blocks of ``reach + 1`` squares, so each square
+    meets only nearby sites."""
     block = reach + 1
-    centres = _square_centres(grid).join(empty_squares.select("id"), "id") \
+    centres = _square_centres(grid).join(squares, "id") \
         .withColumn("_bx", F.floor(F.col("xIndex") / block)).withColumn("_by", F.floor(F.col("yIndex") / block))
     shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])

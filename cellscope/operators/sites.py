@@ -38,6 +38,14 @@ def locate_sites(sites: DataFrame, grid: Grid) -> DataFrame:
                          "xIndex", "yIndex")
 
 
+def site_positions(sites: DataFrame, grid: Grid) -> DataFrame:
+    """Short cell id, square and own coordinates (``lon``, ``lat``) of the
+    sites that :func:`locate_sites` places."""
+    return _placed(sites, grid, keep_unlocated=False).select(
+        id_suffix("ecgi", 2).alias("ecgi"), "id", "xIndex", "yIndex",
+        F.col("_lon").alias("lon"), F.col("_lat").alias("lat"))
+
+
 def off_grid_sites(sites: DataFrame, grid: Grid) -> DataFrame:
     """Catalogue rows that cannot be placed: ``incomplete`` (no PCI or
     carrier, or a coordinate that is not a finite number) or ``outside``

@@ -322,16 +322,10 @@ def gap_filled_rsrp(spark: SparkSession, tables_dir: str, tolerance: float = 0.0
 
 
 def _model_sites(inputs: CoverageInputs) -> DataFrame:
-    """Each cell's latest placed site, one per short id, at the centre of
-    its square."""
-    placed = st.locate_sites(st.latest_sites(inputs.sites), inputs.grid)
-    one = placed.groupBy("ecgi").agg(F.min(F.struct("id", "xIndex", "yIndex")).alias("_p"))
-    centres = inputs.grid.squares.select(
-        F.col("id").alias("_sid"),
-        ((F.col("longitudeMin") + F.col("longitudeMax")) / 2).alias("lon"),
-        ((F.col("latitudeMin") + F.col("latitudeMax")) / 2).alias("lat"))
-    return one.select("ecgi", F.col("_p")["id"].alias("_sid"), F.col("_p")["xIndex"].alias("xIndex"),
-                      F.col("_p")["yIndex"].alias("yIndex")).join(centres, "_sid").drop("_sid")
+    """Each cell's latest placed site, one per short id, with its own coordinates."""
+    placed = st.site_positions(st.latest_sites(inputs.sites), inputs.grid)
+    return placed.groupBy("ecgi").agg(F.min(F.struct("id", "xIndex", "yIndex", "lon", "lat")).alias("_p")) \
+        .select("ecgi", "_p.xIndex", "_p.yIndex", "_p.lon", "_p.lat")
 
 
 def rsrp_prediction(spark: SparkSession, tables_dir: str, reach: int = 20) -> DataFrame:
@@ -339,8 +333,8 @@ def rsrp_prediction(spark: SparkSession, tables_dir: str, reach: int = 20) -> Da
 
     A weighted linear model of serving RSRP on log distance and bearing to
     the serving site is fitted on per (cell, square) means, then applied to
-    every empty square and the sites within ``reach`` squares of it; the
-    best prediction wins.
+    every empty square and the sites within ``reach`` squares of it, or
+    further away where there are none; the best prediction wins.
     """
     inputs = CoverageInputs(spark, tables_dir)
     serving = inputs.serving()

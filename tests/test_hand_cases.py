@@ -14,8 +14,9 @@ from cellscope.operators import coverage as cov
 from cellscope.operators import kpi
 from cellscope.operators import neighbours as nb
 from cellscope.operators.clusters import connected_squares
+from cellscope.operators.estimation import fit_rsrp_model, predict_rsrp, training_rows
 from cellscope.operators.grid import GridError, assign_squares, load_grid
-from cellscope.operators.sites import locate_sites
+from cellscope.operators.sites import locate_sites, site_positions
 from cellscope.plans.coverage_queries import CoverageInputs
 from cellscope.sources.events import EVENT_SCHEMA, salted_range_condition
 from cellscope.sources.reports import LINE_SCHEMA, parse_lines, reject_lines
@@ -225,3 +226,24 @@ def test_approx_reports_within_tolerance(spark, sf_mid):
     errors = [abs(approx[k] - v) / v for k, v in exact.items()]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_rsrp_prediction_reaches_squares_far_from_any_site(spark):
+    grid = load_grid(_grid(spark, n=50))
+    sites = spark.createDataFrame([("1-1", 1.0, 1.0, 0, 0), ("1-2", 4.0, 1.0, 3, 0)],
+                                  "ecgi string, lon double, lat double, xIndex int, yIndex int")
+    serving = spark.createDataFrame([(1, "1-1", -70.0, 5), (4, "1-1", -90.0, 5), (4, "1-2", -70.0, 5), (9, "1-2", -95.0, 5)],
+                                    "id int, ecgi string, LteScRSRP double, _lines long")
+    model = fit_rsrp_model(training_rows(serving, sites.select("ecgi", "lon", "lat"), grid))
+    empty = grid.squares.select("id").where("id > 10")
+    rows = predict_rsrp(model, empty, sites, grid).collect()
+    # The last square is 46 squares from the nearest site.
+    assert sorted(r.id for r in rows) == list(range(11, 2501))
+    assert all(r.predictedRSRP is not None and r.ecgi in ("1-1", "1-2") for r in rows)
+
+
+def test_site_positions_keep_the_catalogue_coordinates(spark):
+    grid = load_grid(_grid(spark))
+    sites = spark.createDataFrame([(1, "460-00-7-1", 3, 1300, " 1.25 ", "2.75"), (2, "460-00-7-2", 3, 1300, "9", "2.75")],
+                                  "id long, ecgi string, pci int, earfcn int, longitude string, latitude string")
+    assert [(r.ecgi, r.lon, r.lat) for r in site_positions(sites, grid).collect()] == [("7-1", 1.25, 2.75)]
