@@ -1,238 +1,167 @@
 """Language-model scores of texts with a weighted backoff automaton.
 
-Smoothed n-grams become the states and arcs of an automaton: a state is a run of
-words already read, an arc adds a word with its log-probability, and where there
-is no arc, a failure arc leads to the state of a shorter run at a known cost. Each
-text is read once from left to right, carrying the state and adding up costs.
-
-Word counts are exact for every word of the corpus and stay distributed. Runs of
-two and more words are kept where they make up a fixed share of all tokens or
-more, which bounds their number for any input, so the automaton can be sent to
-every task. Words too rare to be sent along get their counts by a join.
+A state is a run of words already read. An arc adds a word with its log-probability,
+and where there is no arc, a failure arc leads to the state of a shorter run. With
+``c`` for counts and ``s`` for :data:`STRENGTH`, a word ``w`` after a run ``r`` has the
+probability ``(c(r w) + s * p) / (c(r) + s)``, where ``p`` is its probability after the
+shorter run. So a failure costs ``s / (c(r) + s)``, and each state's probabilities sum to one.
+
+Every run of the corpus counts, however rare, so the automaton grows with the corpus
+and no task holds it. Texts are taken in blocks. A block asks for each of its distinct
+runs once; the runs are dealt out by hash, added up over all blocks and sent back, and
+the block then follows its texts through the part of the automaton that they need. A
+run that is frequent everywhere costs its task one entry per block.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.storage import stored
 from cellscope.llm.text_arrays import mix, word_hashes
 
-#: A word is sent to every task if it makes up 1/2**18 of all tokens, joins runs from 1/2**14 on,
-#: and a run is kept from 1/2**18 on: at most so many words and runs exist.
-SENT_SHARE, RUN_WORD_SHARE, RUN_SHARE = 2.0 ** -18, 2.0 ** -14, 2.0 ** -18
-DISCOUNT = 0.5
+#: How many observations the probability after the shorter run is worth.
+STRENGTH = 64.0
+#: Tokens of a block, and tokens of the corpus for each task that adds up runs.
+BLOCK_TOKENS, PART_TOKENS = 1 << 21, 1 << 22
 
 _U = np.uint64
-END = np.int64(-1)  # the token after every text, and the state before its first word
-_BITS = 15
-
-
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Word hashes of groups of texts with :data:`END` after each, and the end position of each text."""
-    for first, words, counts in word_hashes(texts):
-        ends = np.cumsum(counts)
-        yield first, np.insert(words.view(np.int64), ends, END), ends + np.arange(1, len(ends) + 1)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, tokens, _ in _tokens(batch.column(0)):
-            words, counts = np.unique(tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
-
-
-def _find(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value in sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return np.where(keys[at] == values, at, -1)
-
-
-@dataclass
-class Automaton:
-    """Word ids are places in the sorted hashes ``words``; a run of ids is packed into one number."""
-
-    words: np.ndarray
-    total: float  # log10 of what each count is divided by
-    unigram: np.ndarray
-    runs: list[np.ndarray] = field(default_factory=list)  # of 2, 3, ... words, packed and sorted
-    arcs: dict[int, float] = field(default_factory=dict)
-    failures: dict[int, float] = field(default_factory=dict)
-    order: int = 3
+END = _U(2**64 - 1)  # the token after every text, and the state before its first word
+_PIECE = "part int, block long, at int, runs binary, counts binary, texts binary"
+_SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 
-    def end(self) -> int:
-        return int(_find(self.words, np.array([END]))[0])
 
-    def step(self, state: tuple[int, ...], word: int) -> tuple[tuple[int, ...], float]:
-        """The next state and the log-probability of ``word``."""
-        cost, run = 0.0, state
-        while run and (arc := self.arcs.get(pack((*run, word)))) is None:
-            cost += self.failures.get(pack(run), 0.0)
-            run = run[1:]
-        cost += arc if run else float(self.unigram[word])
-        after = (*state, word)[-(self.order - 1):]
-        while after and pack(after) not in self.failures:
-            after = after[1:]
-        return after, cost
+def _pack(values: np.ndarray) -> bytes:
+    """Integers by byte position, so that bytes which hardly vary take no room."""
+    planes = np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True) if len(values) else b""
 
-    def leave(self, state: tuple[int, ...]) -> float:
-        """The cost of failing from ``state`` down to no context."""
-        return sum(self.failures.get(pack(state[k:]), 0.0) for k in range(len(state)))
 
+def _unpack(data: bytes) -> np.ndarray:
+    if not data:
+        return np.empty(0, np.int64)
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size * 8, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
 
-def pack(run: tuple[int, ...]) -> int:
-    code = 0
-    for word in run:
-        code = code << _BITS | (word + 1)
-    return code
 
-
-def _windows(ids: np.ndarray, size: int, end: int) -> np.ndarray:
-    """Packed runs of ``size`` known words; none goes on past the end of a text."""
-    code = np.zeros(max(len(ids) - size + 1, 0), np.int64)
-    fits = np.ones(len(code), bool)
-    for k in range(size):
-        part = ids[k:len(ids) - size + 1 + k]
-        fits &= part >= 0
-        if 0 < k < size - 1:
-            fits &= part != end
-        code = code << _BITS | (part + 1)
-    return np.where(fits, code, -1)
-
-
-def _count_runs(size: int, model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shorter, end = model.value
-        for batch in batches:
-            for _, tokens, _ in _tokens(batch.column(0)):
-                ids = _find(words, np.concatenate([[END], tokens]))
-                codes = _windows(ids, size, end)
-                if size > 2:  # a run is no more frequent than the runs in it
-                    known = _find(shorter, _windows(ids, size - 1, end)) >= 0
-                    codes = codes[known[:-1] & known[1:] & (codes >= 0)]
-                runs, counts = np.unique(codes[codes >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(counts)], ["run", "n"])
-    return run
-
-
-def _add_runs(model: Automaton, runs: np.ndarray, counts: np.ndarray, contexts: dict[int, int], size: int) -> None:
-    """Arcs for runs of one length, and failure costs that make each state's probabilities sum to one."""
-    mask = (1 << _BITS * (size - 1)) - 1
-    arcs, seen, lower = {}, {}, {}
-    for run, n in zip(runs.tolist(), counts.tolist()):
-        state = run >> _BITS
-        share = (n - DISCOUNT) / contexts[state]
-        arcs[run] = math.log10(share)
-        seen[state] = seen.get(state, 0.0) + share
-        below = model.arcs[run & mask] if size > 2 else float(model.unigram[(run & mask) - 1])
-        lower[state] = lower.get(state, 0.0) + 10 ** below
-    for state, share in seen.items():
-        model.failures[state] = math.log10(max(1 - share, 1e-9) / max(1 - lower[state], 1e-9))
-    model.arcs.update(arcs)
+def _blocks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, whether they train, token counts and tokens (each text's words and :data:`END`) of texts with ``least`` tokens or more."""
+    held, size = [], 0
+    for batch in batches:
+        ids, train = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False)
+        for first, words, counts in word_hashes(batch.column(2)):
+            rows = slice(first, first + len(counts))
+            held.append((ids[rows], train[rows].astype(bool), counts + 1, np.insert(words, np.cumsum(counts), END)))
+            size += len(held[-1][3])
+            if size >= least:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
-def learn(training: DataFrame, text_col: str, order: int) -> tuple[DataFrame, Automaton, np.ndarray, int]:
-    """Word counts (a stored table), the automaton, log10(count + 1) of its sent words, and the token count."""
-    spark = training.sparkSession
-    texts = training.select(text_col)
-    words = stored(spark, texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    sent = words.where(F.col("n") >= tokens * SENT_SHARE).toPandas().sort_values("word")
-    hashes, counts = sent["word"].to_numpy(np.int64), sent["n"].to_numpy(np.int64)
-    total = math.log10(tokens + distinct + 1)
-    in_runs = counts >= tokens * RUN_WORD_SHARE
-    model = Automaton(hashes[in_runs], total, np.log10(counts[in_runs] + 1) - total, order=order)
-    contexts = {k + 1: n for k, n in enumerate(counts[in_runs].tolist())}
-    shorter = np.empty(0, np.int64)
-    for size in range(2, order + 1 if tokens else 2):
-        known = spark.sparkContext.broadcast((model.words, shorter, model.end()))
-        found = texts.mapInArrow(_count_runs(size, known), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")) \
-            .where(F.col("n") >= max(2, tokens * RUN_SHARE)).toPandas().sort_values("run")
-        shorter = found["run"].to_numpy(np.int64)
-        _add_runs(model, shorter, found["n"].to_numpy(np.int64), contexts, size)
-        contexts = dict(zip(shorter.tolist(), found["n"].tolist()))
-    return words, model, np.stack([hashes, counts]), tokens
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, train, sizes, tokens in _blocks(batches, BLOCK_TOKENS):
+        words, counts = np.unique(tokens[np.repeat(train, sizes)], return_counts=True)
+        # The first row also carries the tokens of all texts; it has a null word.
+        yield pa.RecordBatch.from_arrays([pa.array([None, *words.view(np.int64).tolist()], pa.int64()),
+                                          pa.array(np.concatenate([[len(tokens)], counts]))], ["word", "n"])
 
 
-def _text_key(tokens: np.ndarray) -> int:
-    """64 bits that stand for a whole token sequence."""
-    places = np.arange(1, len(tokens) + 1, dtype=np.uint64)
-    return int(mix(mix(tokens.view(_U) + mix(places)).sum(dtype=_U, keepdims=True)).view(np.int64)[0])
+def _runs(tokens: np.ndarray, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Keys of the runs of 1, 2, ... tokens that end at each token, and which of them lie in one text.
 
+    The state before a text is its :data:`END`, which only begins runs. Keys have 56 bits.
+    """
+    padded = np.concatenate([np.full(order, END), tokens])
+    code, fits = mix(tokens), np.ones(len(tokens), bool)
+    keys, inside = [code >> _U(8)], [fits]
+    for size in range(2, order + 1):
+        at = order - size + 1
+        if size > 2:
+            fits = fits & (padded[at + 1:at + 1 + len(tokens)] != END)
+        code = mix(code * _U(0x100000001B3) + padded[at:at + len(tokens)])
+        keys.append(code >> _U(8))
+        inside.append(fits)
+    return keys, inside
+
+
+def _ask(order: int, parts: int, block_tokens: int):
+    """Each block's distinct runs with their counts in training texts, cut by key, and its texts as word numbers."""
+    bounds = np.array([(k << 56) // parts for k in range(1, parts)], _U)
 
-def _traverse(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (hashes, counts) = shared.value
-        logs, end = np.log10(counts + 1), model.end()
-        start = (end,) if pack((end,)) in model.failures else ()
-        states, numbers, leave = [start], {start: 0}, [model.leave(start)]
-        if () not in numbers:
-            states.append(()), numbers.setdefault((), 1), leave.append(0.0)
-        root, after, costs = numbers[()], {}, {}
-        for batch in batches:
-            out = []
-            for _, tokens, ends in _tokens(batch.column(1)):
-                sent = _find(hashes, tokens)
-                ids = _find(model.words, tokens)
-                at = 0
-                for stop in ends.tolist():
-                    state, score = 0, 0.0
-                    for word in ids[at:stop].tolist():
-                        if word < 0:
-                            score += leave[state]
-                            state = root
-                            continue
-                        arc = state << _BITS | word
-                        if arc not in after:
-                            reached, cost = model.step(states[state], word)
-                            if reached not in numbers:
-                                numbers[reached] = len(states)
-                                states.append(reached)
-                                leave.append(model.leave(reached))
-                            after[arc], costs[arc] = numbers[reached], cost
-                        score += costs[arc]
-                        state = after[arc]
-                    known, lone = sent[at:stop], ids[at:stop] < 0
-                    found = known >= 0
-                    n = stop - at
-                    out.append((n, int(found.sum()), float(logs[known[found]].sum()) - n * model.total,
-                                score + float(logs[known[found & lone]].sum()) - int(lone.sum()) * model.total,
-                                _text_key(tokens[at:stop])))
-                    at = stop
-            columns = list(zip(*out)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())))],
-                ["id", "n_tokens", "n_sent", "base", "score", "text_key"])
+        schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("at", pa.int32()),
+                            ("runs", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
+        for number, (ids, train, sizes, tokens) in enumerate(_blocks(batches, block_tokens)):
+            block = TaskContext.get().partitionId() << 32 | number
+            trains = np.repeat(train, sizes).astype(_U)
+            runs = np.concatenate([(key << _U(1) | trains)[fits] for key, fits in zip(*_runs(tokens, order))])
+            runs.sort()
+            keys = runs >> _U(1)
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            counts, keys = np.add.reduceat((runs & _U(1)).astype(np.int64), starts), keys[starts]
+            cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+            rows = [(k, block, k, _pack(np.diff(keys[a:b], prepend=_U(0))), _pack(counts[a:b]), None)
+                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            words, places, often = np.unique(tokens, return_inverse=True, return_counts=True)
+            by_count = np.argsort(-often)
+            rank = np.empty(len(words), np.int64)
+            rank[by_count] = np.arange(len(words))
+            rows.append((block % parts, block, -1, _pack(words[by_count]), _pack(rank[places]), _pack(np.concatenate([ids, sizes]))))
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema=schema)
     return run
 
 
-def _rare_words(shared):
-    """The words of each text that aren't sent along, once per distinct text and task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, (hashes, _) = shared.value
-        done: set[int] = set()
-        for batch in batches:
-            for _, tokens, ends in _tokens(batch.column(0)):
-                rare = _find(hashes, tokens) < 0
-                keys, words, at = [], [], 0
-                for stop in ends.tolist():
-                    part = tokens[at:stop][rare[at:stop]]
-                    if len(part) and (key := _text_key(tokens[at:stop])) not in done:
-                        done.add(key)
-                        keys.append(np.full(len(part), key))
-                        words.append(part)
-                    at = stop
-                if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(words))], ["text_key", "word"])
+def _answer(pieces: pa.Table) -> pa.Table:
+    """The counts of a part's runs over all blocks, in each block's order; the texts pass through."""
+    asked = np.flatnonzero(pieces["at"].to_numpy() >= 0).tolist()
+    counts = pieces["counts"].to_pylist()
+    if asked:
+        keys = [np.cumsum(_unpack(pieces["runs"][k].as_py())) for k in asked]
+        ends = np.cumsum([len(x) for x in keys])
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sums = np.add.reduceat(np.concatenate([_unpack(counts[k]) for k in asked])[order], starts)
+        found = np.empty(len(keys), np.int64)
+        found[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
+        for k, part in zip(asked, np.split(found, ends[:-1])):
+            counts[k] = _pack(part)
+    runs = [None if at >= 0 else x for at, x in zip(pieces["at"].to_pylist(), pieces["runs"].to_pylist())]
+    return pieces.set_column(3, "runs", pa.array(runs, pa.binary())).set_column(4, "counts", pa.array(counts, pa.binary()))
+
+
+def _follow(order: int, total: int):
+    """Scores of a block's texts from the counts of its runs."""
+    def run(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by("at")
+        words, places, texts = (_unpack(pieces[x][0].as_py()) for x in ("runs", "counts", "texts"))
+        ids, sizes = np.split(texts, 2)
+        keys, inside = _runs(words.view(_U)[places], order)
+        answers = np.concatenate([_unpack(x) for x in pieces["counts"].to_pylist()[1:]])
+        _, at = np.unique(np.concatenate([key[fits] for key, fits in zip(keys, inside)]), return_inverse=True)
+        found = np.split(answers[at], np.cumsum([fits.sum() for fits in inside])[:-1])
+        starts = np.cumsum(sizes) - sizes
+        chance = (found[0] + 1) / total
+        base = np.add.reduceat(np.log10(chance), starts)
+        known = np.add.reduceat((found[0] > 0).astype(np.int64), starts)
+        state = found[0]
+        for fits, n in zip(inside[1:], found[1:]):
+            # The run before a token ends one place earlier; before the first text it is the END that also ends the block.
+            before = np.roll(state, 1)[fits]
+            chance[fits] = (n + STRENGTH * chance[fits]) / (before + STRENGTH)
+            state = np.zeros(len(places), np.int64)
+            state[fits] = n
+        return pa.table([pa.array(x) for x in (ids, sizes, known, base, np.add.reduceat(np.log10(chance), starts))],
+                        names=["id", "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
@@ -246,18 +175,11 @@ def score_texts(docs: DataFrame, training: Column, order: int = 3, id_col: str =
     also the automaton's lowest level. A null or empty text is its end alone. Rows
     repeating an id are scored each. With no training row every token is unknown.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    words, model, sent, tokens = learn(docs.where(training).select(F.col(text_col).alias("text")), "text", order)
-    shared = spark.sparkContext.broadcast((model, sent))
-    scored = texts.mapInArrow(_traverse(shared), "id long, n_tokens long, n_sent long, base double, score double, text_key long")
-    rare = texts.select("text").mapInArrow(_rare_words(shared), "text_key long, word long").join(words, "word", "left") \
-        .groupBy("text_key").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("_logs"),
-                                 F.count("n").alias("_known"), F.count(F.lit(1)).alias("_rare"))
-    # A text met in several tasks was counted as often; its own share is what it has of rare words.
-    share = (F.col("n_tokens") - F.col("n_sent")) / F.col("_rare")
-    more = F.coalesce(F.col("_logs") * share, F.lit(0.0))
-    return scored.join(rare, "text_key", "left").select(
-        F.col("id").alias(id_col), "n_tokens",
-        (F.col("n_sent") + F.coalesce(F.round(F.col("_known") * share), F.lit(0))).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("train"), F.col(text_col).alias("text"))
+    words = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    is_word = F.col("word").isNotNull()
+    tokens, distinct, size = (x or 0 for x in words.agg(F.sum(F.when(is_word, F.col("n"))), F.count("word"), F.sum(F.when(~is_word, F.col("n")))).first())
+    return texts.mapInArrow(_ask(order, size // PART_TOKENS + 1, BLOCK_TOKENS), _PIECE) \
+        .groupBy("part").applyInArrow(_answer, _PIECE) \
+        .groupBy("block").applyInArrow(_follow(order, tokens + distinct + 1), _SCORES) \
+        .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
