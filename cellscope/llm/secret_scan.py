@@ -26,10 +26,13 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
-#: Character classes, narrowest first, with the entropy in bits that a window must reach.
-CLASSES = ((re.compile(r"[0-9]+"), 9.0), (re.compile(r"[0-9a-fA-F-]+"), 3.3), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
-#: Plain and hyphenated words, identifiers in one case, UUIDs, and path-like strings.
-ALLOWED = re.compile(r"[A-Za-z_/=+-]+|[0-9_/=+-]+|[a-z]+[0-9]{1,6}|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(/?[a-z0-9]+[/_-])+[a-z0-9]*")
+#: Character classes, narrowest first, with the entropy in bits that a window must reach: 95% of random windows of the class do.
+CLASSES = ((re.compile(r"[0-9]+"), 2.64), (re.compile(r"[0-9a-fA-F-]+"), 3.04),
+           (re.compile(r"[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+"), 3.54), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.78))
+_SEPARATORS = re.compile(r"[/_=+-]+")
+_PART = r"(?:[A-Za-z]+|[A-Za-z]{3,}[0-9]{1,4}|v?[0-9]{1,8})"
+#: Words and short numbers, also joined to compounds, identifiers, dates or paths; and UUIDs.
+ALLOWED = re.compile(rf"[/_=+-]*(?:{_PART}(?:[/_=+-]+{_PART})*[/_=+-]*)?|[a-z]+[0-9]{{1,6}}|[0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -52,6 +55,17 @@ def has_random_window(text: str, least: float, window: int = WINDOW) -> bool:
     return False
 
 
+def looks_random(text: str) -> bool:
+    """Whether a string, or a part of it between separators, has a window as random as its own class allows.
+
+    Parts count by themselves, as a prefix such as ``key-`` widens the class of the whole.
+    """
+    for part in dict.fromkeys((text, *_SEPARATORS.split(text))):
+        if len(part) >= WINDOW and has_random_window(part, next(bits for chars, bits in CLASSES if chars.fullmatch(part))):
+            return True
+    return False
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every finding, by start and then kind; positions count characters."""
     found = [("hex", *x.span()) for x in _HEX.finditer(text)]
@@ -67,8 +81,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             at += 1
         if at < len(known) and known[at][0] < x.end() or ALLOWED.fullmatch(x[0]):
             continue
-        least = next(bits for chars, bits in CLASSES if chars.fullmatch(x[0]))
-        if has_random_window(x[0], least):
+        if looks_random(x[0]):
             found.append(("entropy", *x.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
