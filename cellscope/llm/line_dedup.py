@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellscope.llm.storage import BROADCAST_ROWS, stored
 
 #: A line goes if at least this share of its host's pages, and so many pages, have it.
-BOILERPLATE_SHARE, LEAST_PAGES = 0.2, 3
+BOILERPLATE_SHARE, LEAST_PAGES = 0.2, 2
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _BLOCKS = r"(?i)</?(?:p|div|li|ul|ol|h[1-6]|br|hr|tr|td|th|table|nav|article|section|header|footer|title|body|head|html)\b[^>]*>"
