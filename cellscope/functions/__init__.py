@@ -2,13 +2,14 @@
 so they stay inside whole-stage code generation."""
 
 from cellscope.functions.numbers import (
+    exact_mean,
     is_finite_decimal,
+    mean_below,
     mean_tenths,
+    merge_sums,
     parse_number,
-    round_half_away,
-    rounded_mean,
     rounded_ratio,
-    to_milli,
+    sum_readings,
 )
 from cellscope.functions.text import id_suffix, salted_key
 from cellscope.functions.time import (
@@ -26,6 +27,7 @@ from cellscope.functions.geo import grid_distance
 __all__ = [
     "HOUR_MS",
     "date_label",
+    "exact_mean",
     "grid_distance",
     "hour_end_ms",
     "hour_index",
@@ -33,13 +35,13 @@ __all__ = [
     "id_suffix",
     "is_finite_decimal",
     "key_instant_ms",
-    "mean_tenths",
     "last_full_hour",
+    "mean_below",
+    "mean_tenths",
+    "merge_sums",
     "parse_instant_ms",
     "parse_number",
-    "round_half_away",
-    "rounded_mean",
     "rounded_ratio",
     "salted_key",
-    "to_milli",
+    "sum_readings",
 ]

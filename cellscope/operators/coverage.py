@@ -19,33 +19,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cellscope.functions.numbers import mean_tenths, rounded_ratio
+from cellscope.functions.numbers import exact_mean, mean_below, mean_tenths, merge_sums, rounded_ratio, sum_readings
 from cellscope.operators.grid import Grid
 
 
-def _milli(col: str):
-    """A parsed measurement as whole thousandths (values have at most three
-    decimals, so this is exact)."""
-    return F.round(F.col(col) * F.lit(1000)).cast("long")
-
-
-def line_groups(located: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def line_groups(located: DataFrame, keys: tuple[str, ...] = (), neighbours: bool = True) -> DataFrame:
     """Located lines reduced in one pass to what all coverage statistics need.
 
     Two kinds of rows come out of a single scan and shuffle: one per square,
     serving cell and report (``_by_report`` true; they count reports), and one
     per square, serving cell and carrier/PCI texts of both sides, with line
     counts and sums. :func:`serving_from` and :func:`neighbours_from` finish
-    them.
+    them. Without ``neighbours`` the second kind leaves the neighbours' texts
+    and sums out, which is all that serving statistics take.
     """
     cell = [*keys, "id", "ecgi"]
-    texts = ["LteScEarfcn", "LteScPci", "LteNcEarfcn", "LteNcPci"]
+    texts = ["LteScEarfcn", "LteScPci", *(["LteNcEarfcn", "LteNcPci"] if neighbours else [])]
+    sums = [*_sums("Sc"), *(_sums("Nc") if neighbours else [])]
     return located.groupingSets([[*cell, "reportid"], [*cell, *texts]], *cell, "reportid", *texts).agg(
-        (F.grouping("reportid") == 0).alias("_by_report"), *_sums("Sc"), *_sums("Nc"), F.count(F.lit(1)).alias("_n"))
+        (F.grouping("reportid") == 0).alias("_by_report"), *sums, F.count(F.lit(1)).alias("_n"))
 
 
 def _sums(side: str) -> list[Column]:
-    return [F.sum(_milli(f"Lte{side}{value}")).alias(f"_s_{side}{value}") for value in ("RSRP", "RSRQ")]
+    return [sum_readings(f"Lte{side}{value}").alias(f"_s_{side}{value}") for value in ("RSRP", "RSRQ")]
 
 
 def serving_stats(located: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -56,20 +52,18 @@ def serving_stats(located: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     Output: ``*keys, id, ecgi, LteScEarfcn, LteScPci, reportNum, LteScRSRP,
     LteScRSRQ`` plus ``_lines``, ``_t_rsrp``, ``_t_rsrq`` for later use.
     """
-    return serving_from(line_groups(located, keys), keys)
+    return serving_from(line_groups(located, keys, neighbours=False), keys)
 
 
 def serving_from(groups: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """:func:`serving_stats` from the rows of :func:`line_groups`."""
-    def of_lines(value: str | Column) -> Column:
-        return F.when(~F.col("_by_report"), F.col(value) if isinstance(value, str) else value)
-
+    of_lines = ~F.col("_by_report")
     per_cell = groups.groupBy(*keys, "id", "ecgi").agg(
         F.count(F.when(F.col("_by_report"), F.col("reportid"))).alias("reportNum"),
-        F.sum(of_lines("_n")).alias("_lines"),
-        F.sum(of_lines("_s_ScRSRP")).alias("_s_rsrp"),
-        F.sum(of_lines("_s_ScRSRQ")).alias("_s_rsrq"),
-        F.min(of_lines(F.struct("LteScEarfcn", "LteScPci"))).alias("_pair"))
+        F.sum(F.when(of_lines, F.col("_n"))).alias("_lines"),
+        merge_sums("_s_ScRSRP", of_lines).alias("_s_rsrp"),
+        merge_sums("_s_ScRSRQ", of_lines).alias("_s_rsrq"),
+        F.min(F.when(of_lines, F.struct("LteScEarfcn", "LteScPci"))).alias("_pair"))
     return per_cell.select(
         *keys, "id", "ecgi",
         F.col("_pair")["LteScEarfcn"].alias("LteScEarfcn"),
@@ -95,8 +89,8 @@ def neighbour_stats(located: DataFrame) -> DataFrame:
 def neighbours_from(groups: DataFrame) -> DataFrame:
     """:func:`neighbour_stats` from the rows of :func:`line_groups`."""
     return _neighbour_means(groups.where(~F.col("_by_report")).groupBy("id", "LteNcEarfcn", "LteNcPci").agg(
-        F.sum("_n").alias("reportNum"), F.sum("_s_NcRSRP").alias("_s_NcRSRP"),
-        F.sum("_s_NcRSRQ").alias("_s_NcRSRQ")))
+        F.sum("_n").alias("reportNum"), merge_sums("_s_NcRSRP").alias("_s_NcRSRP"),
+        merge_sums("_s_NcRSRQ").alias("_s_NcRSRQ")))
 
 
 def _neighbour_means(groups: DataFrame) -> DataFrame:
@@ -146,23 +140,23 @@ def raw_square_summary(located: DataFrame, grid: Grid) -> DataFrame:
     """Per occupied square, straight from lines: bounds text, exact unrounded
     mean serving RSRP, line count and distinct serving cells."""
     per_cell = located.groupBy("id", "ecgi").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(_milli("LteScRSRP")).alias("_s"))
+        F.count(F.lit(1)).alias("_n"), sum_readings("LteScRSRP").alias("_s"))
     per_square = per_cell.groupBy("id").agg(
-        (F.sum("_s") / (F.sum("_n") * F.lit(1000.0))).alias("LteScRSRP"),
+        merge_sums("_s").alias("_s"),
         F.sum("_n").cast("long").alias("reportNum"),
         F.count("ecgi").cast("long").alias("scellNum"))
     return per_square.join(grid.text, "id").select(
         "id", "latitudeMin", "latitudeMax", "longitudeMin", "longitudeMax",
-        "LteScRSRP", "reportNum", "scellNum")
+        exact_mean("_s", "reportNum").alias("LteScRSRP"), "reportNum", "scellNum")
 
 
 def square_line_stats(located: DataFrame, threshold: float = -110.0) -> DataFrame:
     """Per square: lines, lines whose serving RSRP is at least
-    ``threshold``, and the thousandths sum of serving RSRP."""
+    ``threshold``, and the exact sum of serving RSRP."""
     return located.groupBy("id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("LteScRSRP") >= F.lit(threshold)).alias("good_lines"),
-        F.sum(_milli("LteScRSRP")).alias("_s_rsrp"))
+        sum_readings("LteScRSRP").alias("_s_rsrp"))
 
 
 def coverage_probability(located: DataFrame, threshold: float = -110.0) -> DataFrame:
@@ -173,13 +167,10 @@ def coverage_probability(located: DataFrame, threshold: float = -110.0) -> DataF
 
 
 def weak_squares(located: DataFrame, threshold: float = -110.0) -> DataFrame:
-    """Squares whose exact mean serving RSRP is below ``threshold``. The
-    comparison is made on integer sums, so it is exact."""
+    """Squares whose exact mean serving RSRP is below ``threshold``."""
     stats = square_line_stats(located, threshold)
-    limit_milli = int(round(threshold * 1000))
-    weak = stats.where(F.col("_s_rsrp") < F.col("lines") * F.lit(limit_milli))
-    return weak.select("id", (F.col("_s_rsrp") / (F.col("lines") * F.lit(1000.0))).alias("meanRSRP"),
-                       F.col("lines").cast("long"))
+    return stats.where(mean_below("_s_rsrp", "lines", threshold)).select(
+        "id", exact_mean("_s_rsrp", "lines").alias("meanRSRP"), F.col("lines").cast("long"))
 
 
 def cell_footprint(serving: DataFrame) -> DataFrame:
@@ -241,6 +232,6 @@ def hourly_cell_rsrp(located: DataFrame) -> DataFrame:
         hour.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}$")
     timed = located.where(valid).withColumn("hour", hour)
     sums = timed.groupBy("ecgi", "hour").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(_milli("LteScRSRP")).alias("_s"))
+        F.count(F.lit(1)).alias("lines"), sum_readings("LteScRSRP").alias("_s"))
     return sums.select("ecgi", "hour", F.col("lines").cast("long"),
                        (mean_tenths("_s", "lines") / F.lit(10.0)).alias("LteScRSRP"))

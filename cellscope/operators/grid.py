@@ -65,13 +65,6 @@ class Grid:
     lat: AxisLookup
 
 
-def typed_squares(raw: DataFrame) -> DataFrame:
-    """Grid rows with ``id`` as int and the bounds as doubles."""
-    return raw.select(
-        F.trim(F.col("id")).try_cast("int").alias("id"),
-        *[parse_number(F.col(c)).alias(c) for c in GRID_COLUMNS[1:]])
-
-
 def axis_intervals(typed: DataFrame, lo: str, hi: str) -> DataFrame:
     """Distinct ``(lo, hi)`` intervals of one axis with their 0-based index
     in numeric order (by lo, then hi).
@@ -86,13 +79,6 @@ def axis_intervals(typed: DataFrame, lo: str, hi: str) -> DataFrame:
         .select("idx", "lo", "hi")
 
 
-def grid_axes(typed: DataFrame) -> DataFrame:
-    """Both axes as one table: ``axis`` ('lon' or 'lat'), idx, lo, hi."""
-    lon = axis_intervals(typed, "longitudeMin", "longitudeMax").withColumn("axis", F.lit("lon"))
-    lat = axis_intervals(typed, "latitudeMin", "latitudeMax").withColumn("axis", F.lit("lat"))
-    return lon.unionByName(lat).select("axis", "idx", "lo", "hi")
-
-
 def _lookup(axis: DataFrame, n: int, origin: float, top: float) -> AxisLookup:
     """Bucket table of an axis with ``n`` intervals spanning
     ``[origin, top]``. Buckets are ``(top - origin) / n`` wide, so there are

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -60,42 +62,55 @@ def latest_sites(sites: DataFrame) -> DataFrame:
     """One row per global cell id: the latest ``updated_at``, ties by the
     highest row id. Each window partition holds the few listings of one
     cell."""
-    order = Window.partitionBy("ecgi").orderBy(F.col("updated_at").desc_nulls_last(),
-                                               F.col("id").desc())
+    return _latest(sites, F.col("ecgi"))
+
+
+def latest_cells(sites: DataFrame) -> DataFrame:
+    """:func:`latest_sites` per short cell id, the one that measurement reports
+    use: of networks that share a short id, the latest listing counts."""
+    return _latest(sites, id_suffix("ecgi", 2))
+
+
+def _latest(sites: DataFrame, cell: Column) -> DataFrame:
+    order = Window.partitionBy(cell).orderBy(F.col("updated_at").desc_nulls_last(), F.col("id").desc())
     return sites.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def confusable_pairs(located: DataFrame, max_distance: int = 400) -> DataFrame:
-    """Pairs of different short cell ids with the same carrier and PCI whose
-    closest placements are at most ``max_distance`` apart (squared square
-    indexes).
+def close_pairs(left: DataFrame, right: DataFrame, same: list[str], max_distance: int) -> DataFrame:
+    """Pairs of rows with equal ``same`` columns whose squares are at most
+    ``max_distance`` apart (squared square indexes), as columns ``a_*`` and
+    ``b_*`` and their ``distance``.
 
-    Pairs are found without comparing every site of a PCI with every
-    other: sites are binned into blocks one search radius wide, and each
-    site is joined only with sites of its own and the eight neighbouring
-    blocks. Every pair within the radius shares or touches a block, so
-    the result is exact.
+    Rows are binned into blocks one search radius wide, and each row of
+    ``left`` is joined only with the rows of its own and the eight
+    neighbouring blocks. Every pair within the radius shares or touches a
+    block, so the result is exact.
     """
-    radius = int(max_distance ** 0.5)
-    while (radius + 1) ** 2 <= max_distance:
-        radius += 1
-    block = radius + 1
-    base = located.select("ecgi", "earfcn", "pci", "xIndex", "yIndex") \
-        .withColumn("_bx", F.floor(F.col("xIndex") / block).cast("long")) \
-        .withColumn("_by", F.floor(F.col("yIndex") / block).cast("long"))
-    a = base.select(*[F.col(c).alias(f"a_{c}") for c in base.columns])
-    shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+    block = isqrt(max_distance) + 1
+
+    def binned(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bx", F.floor(F.col("xIndex") / block).cast("long")) \
+            .withColumn("_by", F.floor(F.col("yIndex") / block).cast("long"))
+
+    a = binned(left)
+    a = a.select(*[F.col(c).alias(f"a_{c}") for c in a.columns])
+    shifts = F.array(*[F.struct(F.lit(dx).alias("_dx"), F.lit(dy).alias("_dy"))
                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    b = base.select("*", F.inline(shifts)) \
-        .select(F.col("ecgi").alias("b_ecgi"), F.col("earfcn").alias("b_earfcn"),
-                F.col("pci").alias("b_pci"), F.col("xIndex").alias("b_xIndex"),
-                F.col("yIndex").alias("b_yIndex"),
-                (F.col("_bx") + F.col("dx")).alias("b__bx"), (F.col("_by") + F.col("dy")).alias("b__by"))
-    pairs = a.join(b, (F.col("a_earfcn") == F.col("b_earfcn")) & (F.col("a_pci") == F.col("b_pci"))
-                   & (F.col("a__bx") == F.col("b__bx")) & (F.col("a__by") == F.col("b__by"))
-                   & (F.col("a_ecgi") < F.col("b_ecgi")))
-    dist = grid_distance("a_xIndex", "a_yIndex", "b_xIndex", "b_yIndex")
-    close = pairs.withColumn("distance", dist).where(F.col("distance") <= max_distance)
+    b = binned(right).select("*", F.inline(shifts)) \
+        .withColumn("_bx", F.col("_bx") + F.col("_dx")).withColumn("_by", F.col("_by") + F.col("_dy")).drop("_dx", "_dy")
+    b = b.select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
+    condition = [F.col(f"a_{c}") == F.col(f"b_{c}") for c in [*same, "_bx", "_by"]]
+    distance = grid_distance("a_xIndex", "a_yIndex", "b_xIndex", "b_yIndex")
+    return a.join(b, condition).withColumn("distance", distance).where(F.col("distance") <= max_distance) \
+        .drop("a__bx", "a__by", "b__bx", "b__by")
+
+
+def confusable_pairs(located: DataFrame, max_distance: int = 400) -> DataFrame:
+    """Pairs of different short cell ids with the same carrier and PCI whose
+    closest placements are at most ``max_distance`` apart (squared square
+    indexes)."""
+    sites = located.select("ecgi", "earfcn", "pci", "xIndex", "yIndex")
+    close = close_pairs(sites, sites, ["earfcn", "pci"], max_distance).where(F.col("a_ecgi") < F.col("b_ecgi"))
     return close.groupBy(F.col("a_ecgi").alias("ecgi_a"), F.col("b_ecgi").alias("ecgi_b"),
                          F.col("a_earfcn").alias("earfcn"), F.col("a_pci").alias("pci")) \
         .agg(F.min("distance").alias("distance"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.geo import grid_distance
+from cellscope.functions.numbers import exact_mean
 from cellscope.operators import coverage as cov
 from cellscope.operators import neighbours as nb
 from cellscope.operators import sites as st
@@ -292,16 +293,14 @@ def approx_rsrp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overshooting_cells(spark: SparkSession, tables_dir: str, radius2: int = 100) -> DataFrame:
     """Serving cells heard far from their own site.
 
-    Lines are reduced to per (cell, square) counts first; the cells' own
-    sites (latest catalogue row, placed on the grid, one per short id)
-    form a table bounded by the catalogue size.
+    Lines are reduced to per (cell, square) counts first. A cell's site is the
+    latest catalogue row of its short id, in whichever network; a cell whose
+    latest row cannot be placed is left out.
     """
     inputs = CoverageInputs(spark, tables_dir)
     serving = inputs.serving().select("ecgi", "id", "_lines")
-    latest = st.latest_sites(inputs.sites)
-    placed = st.locate_sites(latest, inputs.grid)
-    own = placed.groupBy("ecgi").agg(F.min(F.struct("yIndex", "xIndex")).alias("_p")).select(
-        "ecgi", F.col("_p")["xIndex"].alias("_sx"), F.col("_p")["yIndex"].alias("_sy"))
+    own = st.locate_sites(st.latest_cells(inputs.sites), inputs.grid).select(
+        "ecgi", F.col("xIndex").alias("_sx"), F.col("yIndex").alias("_sy"))
     gx, gy = (F.pmod(F.col("id") - 1, F.lit(inputs.grid.nx)),
               F.floor((F.col("id") - 1) / F.lit(inputs.grid.nx)))
     joined = serving.join(own, "ecgi").withColumn(
@@ -317,7 +316,7 @@ def gap_filled_rsrp(spark: SparkSession, tables_dir: str, tolerance: float = 0.0
     """Every grid square with measured or neighbour-averaged serving RSRP."""
     inputs = CoverageInputs(spark, tables_dir)
     stats = cov.square_line_stats(inputs.located())
-    measured = stats.select("id", (F.col("_s_rsrp") / (F.col("lines") * F.lit(1000.0))).alias("meanRSRP"))
+    measured = stats.select("id", exact_mean("_s_rsrp", "lines").alias("meanRSRP"))
     return gap_fill(measured, inputs.grid, tolerance)
 
 
@@ -688,13 +687,13 @@ SELECT id, LteScEarfcn, reports, reports / sum(reports) OVER (PARTITION BY id) A
 #: Cells heard far from their own site.
 OVERSHOOTING_CELLS_SQL = LINES_SQL + """
 , latest AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ecgi ORDER BY updated_at DESC NULLS LAST, id DESC) AS rn
-                 FROM cell_sites) WHERE rn = 1
+  SELECT id FROM (SELECT id, row_number() OVER (PARTITION BY regexp_extract(ecgi, '([^-]*-)?[^-]*$')
+                                                ORDER BY updated_at DESC NULLS LAST, id DESC) AS rn
+                  FROM cell_sites) WHERE rn = 1
 ), own AS (
-  SELECT s.ecgi, min({'y': s.yIndex, 'x': s.xIndex}) AS p FROM sites s
-  WHERE s.site_id IN (SELECT id FROM latest) GROUP BY s.ecgi
+  SELECT s.ecgi, s.xIndex AS x, s.yIndex AS y FROM sites s WHERE s.site_id IN (SELECT id FROM latest)
 ), d AS (
-  SELECT l.ecgi, CAST((l.xIndex - o.p.x) * (l.xIndex - o.p.x) + (l.yIndex - o.p.y) * (l.yIndex - o.p.y) AS BIGINT) AS dist
+  SELECT l.ecgi, CAST((l.xIndex - o.x) * (l.xIndex - o.x) + (l.yIndex - o.y) * (l.yIndex - o.y) AS BIGINT) AS dist
   FROM located l JOIN own o ON l.ecgi = o.ecgi
 )
 SELECT ecgi, CAST(count(*) AS BIGINT) AS lines, max(dist) AS max_distance,

@@ -112,12 +112,6 @@ def reject_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", F.col("_reason").alias("reason"), "value")
 
 
-def split_lines(lines: DataFrame, keep_time: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``(parsed, rejects)`` of the same input: the quarantine and the
-    usable rows come from one split expression."""
-    return parse_lines(lines, keep_time), reject_lines(lines)
-
-
 def known_id_lines(parsed: DataFrame) -> DataFrame:
     """Parsed lines whose serving cell id and report id are not ``NIL``."""
     return parsed.where((F.col("ecgi") != F.lit("NIL")) & (F.col("reportid") != F.lit("NIL")))
