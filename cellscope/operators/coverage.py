@@ -173,6 +173,24 @@ def weak_squares(located: DataFrame, threshold: float = -110.0) -> DataFrame:
         "id", exact_mean("_s_rsrp", "lines").alias("meanRSRP"), F.col("lines").cast("long"))
 
 
+def overlap_squares(located: DataFrame, margin: float = 6.0, min_neighbours: int = 3) -> DataFrame:
+    """Per square: its reports, and those that hear at least
+    ``min_neighbours`` neighbours on the serving carrier that are at most
+    ``margin`` dB weaker than the serving cell.
+
+    A report's neighbours are a set, so repeated lines and files delivered
+    twice change nothing. Lines without a report id are left out.
+    """
+    close = ((F.col("LteNcPci") != "NIL") & (F.col("LteNcEarfcn") == F.col("LteScEarfcn"))
+             & (F.col("LteNcRSRP") >= F.col("LteScRSRP") - F.lit(margin)))
+    reports = located.where(F.col("reportid") != "NIL").groupBy("id", "ecgi", "reportid").agg(
+        F.size(F.collect_set(F.when(close, F.struct("LteNcEarfcn", "LteNcPci")))).alias("close"))
+    return reports.groupBy("id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(F.col("close") >= min_neighbours).alias("overlap_reports")) \
+        .withColumn("overlap_share", F.col("overlap_reports") / F.col("reports"))
+
+
 def cell_footprint(serving: DataFrame) -> DataFrame:
     """Per serving cell: squares served, reports (distinct per square) and
     lines, from the per-square serving statistics."""

@@ -76,6 +76,28 @@ def _latest(sites: DataFrame, cell: Column) -> DataFrame:
     return sites.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def audit_catalogue(parsed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every cell of the catalogue or the measured lines, and how the two fit.
+
+    ``status`` is ``unlisted`` (measured, not in the catalogue), ``silent``
+    (listed, no lines), ``agrees`` if the catalogue's carrier and PCI are the
+    pair most lines of the cell have (ties: the smallest pair), else
+    ``differs``. ``parsed`` are usable lines, on the grid or not.
+    """
+    pair = ["LteScEarfcn", "LteScPci"]
+    counts = parsed.where(F.col("ecgi") != "NIL").groupBy("ecgi", *pair).agg(F.count(F.lit(1)).alias("n"))
+    measured = counts.groupBy("ecgi").agg(
+        F.sum("n").alias("lines"), F.min(F.struct((-F.col("n")).alias("n"), *pair)).alias("usual"))
+    listed = latest_cells(sites).select(id_suffix("ecgi", 2).alias("ecgi"), "earfcn", "pci", F.lit(True).alias("listed"))
+    earfcn, pci = F.col("usual.LteScEarfcn"), F.col("usual.LteScPci")
+    agrees = (earfcn.try_cast("int") == F.col("earfcn")) & (pci.try_cast("int") == F.col("pci"))
+    status = (F.when(F.col("listed").isNull(), "unlisted").when(F.col("lines").isNull(), "silent")
+              .when(agrees, "agrees").otherwise("differs"))
+    return listed.join(measured, "ecgi", "full").select(
+        "ecgi", status.alias("status"), "earfcn", "pci", earfcn.alias("measured_earfcn"),
+        pci.alias("measured_pci"), F.coalesce("lines", F.lit(0)).alias("lines"))
+
+
 def close_pairs(left: DataFrame, right: DataFrame, same: list[str], max_distance: int) -> DataFrame:
     """Pairs of rows with equal ``same`` columns whose squares are at most
     ``max_distance`` apart (squared square indexes), as columns ``a_*`` and

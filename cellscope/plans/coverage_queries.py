@@ -8,7 +8,7 @@ fixes ``nx`` and the lookup buckets); everything else is lazy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.geo import grid_distance
@@ -19,7 +19,7 @@ from cellscope.operators import sites as st
 from cellscope.operators.clusters import connected_squares
 from cellscope.operators.estimation import fit_rsrp_model, gap_fill, predict_rsrp, training_rows
 from cellscope.operators.grid import Grid, assign_squares, load_grid
-from cellscope.session import shared_dir
+from cellscope.session import last_change, shared_dir
 from cellscope.sources.catalogue import catalogue_columns, read_grid_csv, read_grid_table, read_site_table
 from cellscope.sources.events import table_path
 from cellscope.sources.reports import (
@@ -35,25 +35,28 @@ from cellscope.sources.reports import (
 
 LOCATED_COLUMNS = PARSED_COLUMNS + ("id", "xIndex", "yIndex")
 
-#: Grids already loaded and checked, per application and grid table. A
-#: grid table is written once and read by every coverage query, so its
-#: small cached form (typed squares, axes, lookup buckets) is reused
-#: instead of being rebuilt and re-checked for each query.
-_GRIDS: dict[tuple[str, str], Grid] = {}
+#: Grids already loaded and checked, per application, grid table and the
+#: table's last change. Every coverage query reads the grid, so its small
+#: cached form (typed squares, axes, lookup buckets) is reused until the
+#: table is written again.
+_GRIDS: dict[tuple, Grid] = {}
 
 
 class CoverageInputs:
     """The three coverage inputs of a folder, read with declared schemas.
 
     ``line_files`` (paths or globs of raw report files) and ``grid_csv`` take
-    the place of the folder's line and grid tables.
+    the place of the folder's line and grid tables; ``lines`` chooses among
+    the lines read.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, line_files: list[str] | None = None,
-                 grid_csv: str | None = None):
+                 grid_csv: str | None = None, lines: Column | None = None):
         self.spark = spark
         self.lines = read_line_files(spark, line_files) if line_files else \
             read_line_table(spark, table_path(tables_dir, "mr_lines"))
+        if lines is not None:
+            self.lines = self.lines.where(lines)
         self.grid_path = grid_csv or table_path(tables_dir, "grid_squares")
         self.grid_raw = read_grid_csv(spark, grid_csv) if grid_csv else read_grid_table(spark, self.grid_path)
         self.sites = read_site_table(spark, table_path(tables_dir, "cell_sites"))
@@ -63,7 +66,7 @@ class CoverageInputs:
     @property
     def grid(self) -> Grid:
         if self._grid is None:
-            key = (self.spark.sparkContext.applicationId, self.grid_path)
+            key = (self.spark.sparkContext.applicationId, self.grid_path, *last_change(self.spark, self.grid_path))
             if key not in _GRIDS:
                 _GRIDS[key] = load_grid(self.grid_raw)
             self._grid = _GRIDS[key]

@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import json
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from cellscope.plans import coverage_queries, kpi_queries
 from cellscope.plans.coverage_queries import CoverageInputs
 from cellscope.session import build_session, scratch_path, shared_dir
 from cellscope.sources.events import read_event_tables
-from cellscope.sources.reports import LINE_SCHEMA, distinct_lines, file_day, reject_lines
+from cellscope.sources.reports import LINE_SCHEMA, day_files, distinct_lines, file_day, reject_lines
 from cellscope.sources.sinks import (
     merge_by_key,
     overwrite_partitions,
@@ -146,8 +147,9 @@ def export_grid_csv(spark: SparkSession, tables_dir: str, path: str | None = Non
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-#: Names of the five coverage tables.
-COVERAGE_TABLES = ("ncell", "scell", "grid", "scell_avg", "ncell_avg")
+#: The five coverage tables: the folder each is written to, and what readers call it.
+COVERAGE_TABLES = {"ncell": "coverage_neighbour", "scell": "coverage_serving", "grid": "coverage_grid",
+                   "scell_avg": "coverage_serving_carrier", "ncell_avg": "coverage_neighbour_carrier"}
 
 
 def replace_table(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
@@ -222,38 +224,74 @@ def coverage_tables(inputs: CoverageInputs) -> dict[str, DataFrame]:
     }
 
 
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Replace the tables under ``root`` together; returns where each lies.
+
+    They are written under ``root/run=<id>/``. Only when every write has
+    committed does ``root/CURRENT`` name the new run, so readers see either
+    all old tables or all new ones, and a run that fails is never seen.
+    """
+    run = scratch_path(spark, "run").rsplit("/", 1)[-1]
+    written = {name: f"{root.rstrip('/')}/run={run}/{name}" for name in tables}
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(written[name])
+    _write_marker(spark, f"{root.rstrip('/')}/CURRENT", run)
+    return written
+
+
 def refresh_coverage(spark: SparkSession, tables_dir: str, root: str | None = None,
                      line_files: list[str] | None = None, grid_csv: str | None = None) -> DataFrame:
     """The coverage job: from raw lines, grid and sites to all five coverage
-    tables, replaced together.
+    tables, replaced together by :func:`publish_tables`.
 
     The lines and the grid come from the folder's tables, or from raw report
     files and a CSV file where these are given. The located lines are reduced
     once and checkpointed (to the shared checkpoint folder, so a lost executor
-    does not send the five writes back to the raw text). Rejected lines go to a quarantine table. All
-    tables of a run are written under ``root/run=<id>/``; only when every
-    write has committed is ``root/CURRENT`` replaced with the new run id,
-    so readers see either the old five tables or the new five. Returns the
-    tables written with their row counts.
+    does not send the five writes back to the raw text). Rejected lines go to a
+    quarantine table of the same run. Returns the tables written with their row
+    counts.
     """
-    root = (root or scratch_path(spark, "coverage")).rstrip("/")
     inputs = CoverageInputs(spark, tables_dir, line_files, grid_csv)
-    outputs = coverage_tables(inputs)
-    outputs["rejects"] = reject_lines(inputs.lines)
-    run = scratch_path(spark, "run").rsplit("/", 1)[-1]
-    written = {}
-    for name, df in outputs.items():
-        location = f"{root}/run={run}/{name}"
-        df.write.mode("errorifexists").parquet(location)
-        written[name] = location
-    _write_marker(spark, f"{root}/CURRENT", run)
-    return table_row_counts(spark, written)
+    tables = {**coverage_tables(inputs), "rejects": reject_lines(inputs.lines)}
+    return table_row_counts(spark, publish_tables(spark, tables, root or scratch_path(spark, "coverage")))
+
 
+def live_coverage(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five coverage tables of the live run under ``root``.
 
-def current_coverage_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one coverage table of the run that ``root/CURRENT`` names."""
+    The run is looked up once for all five, so they belong together even if a
+    refresh goes live in between.
+    """
     run = spark.read.text(f"{root.rstrip('/')}/CURRENT").first()[0].strip()
-    return spark.read.parquet(f"{root.rstrip('/')}/run={run}/{name}")
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/run={run}/{name}") for name in COVERAGE_TABLES}
+
+
+def live_coverage_rows(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`live_coverage` as one table: ``table_name`` and, where a table
+    has them, the square, carrier, PCI, cell, match type, reports, serving
+    cells and means."""
+    columns = {"table_name": "string", "id": "int", "earfcn": "string", "pci": "string", "ecgi": "string",
+               "matchType": "string", "reports": "bigint", "scellNum": "bigint", "rsrp": "double", "rsrq": "double"}
+    names = {"LteScEarfcn": "earfcn", "LteNcEarfcn": "earfcn", "LteScPci": "pci", "LteNcPci": "pci",
+             "reportNum": "reports", "reportNumSum": "reports", "LteScRSRP": "rsrp", "LteNcRSRP": "rsrp",
+             "avgRSRP": "rsrp", "LteScRSRQ": "rsrq", "LteNcRSRQ": "rsrq", "avgRSRQ": "rsrq"}
+    rows = []
+    for name, table in live_coverage(spark, root).items():
+        table = table.withColumnsRenamed(names).withColumn("table_name", F.lit(COVERAGE_TABLES[name]))
+        rows.append(table.select(*[(F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c)
+                                   for c, kind in columns.items()]))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def coverage_from_files(spark: SparkSession, tables_dir: str, reports_dir: str, grid_csv: str,
+                        days: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """The coverage job over its raw inputs: the report files of the given
+    collection days (``yyyyMMdd``; all by default) in ``reports_dir``, a grid
+    CSV and the catalogue in ``tables_dir``. Returns the tables it wrote, as
+    :func:`live_coverage_rows`."""
+    root = root or scratch_path(spark, "coverage-files")
+    refresh_coverage(spark, tables_dir, root, day_files(reports_dir, days), grid_csv)
+    return live_coverage_rows(spark, root)
 
 
 def _write_marker(spark: SparkSession, path: str, text: str) -> None:
@@ -299,6 +337,5 @@ def main(argv: list[str] | None = None) -> None:
     spark.stop()
 
 
-
 if __name__ == "__main__":
     main()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellscope.functions.time import last_full_hour
-from cellscope.operators import event_audit, kpi
+from cellscope.operators import event_audit, kpi, outages
 from cellscope.sources.events import read_event_tables, salted_range_scan
 
 #: Instant a one-hour run reports for unless told otherwise; its last full
@@ -100,6 +100,11 @@ def outage_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.outage_alarms(_tables(spark, tables_dir))
 
 
+def outage_periods(spark: SparkSession, tables_dir: str, min_failures: int = 3) -> DataFrame:
+    """Unbroken runs of failed attempts, from first failure to restored service."""
+    return outages.outage_periods(_tables(spark, tables_dir), min_failures)
+
+
 def null_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table and hour, rows with a missing node, area or result."""
     return event_audit.null_key_audit(read_event_tables(spark, tables_dir))
@@ -276,6 +281,22 @@ FROM (
 ) WHERE rnk <= 10
 """
 
+#: Runs of three or more failed attempts between successes.
+OUTAGE_PERIODS_SQL = EVENTS_SQL + """
+, instants AS (
+  SELECT eventName, application, mme_info, tac, event_ms, bool_or(ok) AS restored, count(*) AS n
+  FROM k WHERE mme_info IS NOT NULL AND tai IS NOT NULL GROUP BY ALL
+), marked AS (
+  SELECT *, max(CASE WHEN restored THEN event_ms END) OVER (w ROWS UNBOUNDED PRECEDING) AS since,
+         min(CASE WHEN restored THEN event_ms END) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS until
+  FROM instants WINDOW w AS (PARTITION BY eventName, application, mme_info, tac ORDER BY event_ms)
+)
+SELECT eventName, application, mme_info, tac AS parameterValue, make_timestamp(min(event_ms) * 1000) AS first_failure,
+       make_timestamp(max(event_ms) * 1000) AS last_failure, make_timestamp(until * 1000) AS restored_at,
+       CAST(sum(n) AS BIGINT) AS failures
+FROM marked WHERE NOT restored GROUP BY eventName, application, mme_info, tac, since, until HAVING sum(n) >= 3
+"""
+
 #: Missing keys per table and hour.
 NULL_KEY_AUDIT_SQL = EVENTS_SQL + """
 SELECT table_name, key_date AS date_id, key_hour AS hour_id, CAST(count(*) AS BIGINT) AS rows,

@@ -62,3 +62,11 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under :func:`shared_dir` for one run's table."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def last_change(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When a file or folder last changed (epoch milliseconds) and its size in bytes."""
+    jvm = spark.sparkContext._jvm
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(location).getModificationTime(), fs.getContentSummary(location).getLength()

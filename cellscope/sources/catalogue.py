@@ -28,8 +28,9 @@ SITE_SCHEMA = T.StructType([
 
 
 def read_grid_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The grid from a CSV file with a header line; every value stays text."""
-    return spark.read.option("header", True).schema(GRID_SCHEMA).csv(path)
+    """The grid from a CSV file with a header line; columns are found by their
+    names, in any order and among others, and every value stays text."""
+    return spark.read.option("header", True).csv(path).select(*GRID_COLUMNS)
 
 
 def read_grid_table(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +43,7 @@ def read_site_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SITE_SCHEMA).parquet(path)
 
 
-def read_sites_jdbc(spark: SparkSession, url: str, table: str = "siteLte",
+def read_sites_jdbc(spark: SparkSession, url: str, table: str,
                     column: str = "id", lower_bound: int = 1, upper_bound: int = 200_000,
                     num_partitions: int = 100, properties: dict[str, str] | None = None) -> DataFrame:
     """The site catalogue from a relational database, read in

@@ -58,6 +58,13 @@ def read_line_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                         F.lit(None).cast("long").alias("line_no"), "value")
 
 
+def day_files(folder: str, days: list[str] | None = None) -> list[str]:
+    """Where the report files of the given days (``yyyyMMdd``) are in
+    ``folder``: a pattern per day, for files or subfolders whose names begin
+    with it; everything in the folder without ``days``."""
+    return [f"{folder.rstrip('/')}/{day}*" for day in (days or [""])]
+
+
 def _fields(value: str = "value") -> Column:
     return F.split(F.col(value), r"\|", -1)
 

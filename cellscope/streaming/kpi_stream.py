@@ -107,64 +107,81 @@ def stream_hourly_kpis(spark: SparkSession, tables_dir: str, target: str | None
     return _kpi_rows(spark, target, schema)
 
 
-def _write_batches(target: str, offset_minutes: int, lateness_minutes: int):
-    """Write each micro-batch's partial counts as one new file.
+def _write_batches(target: str, late_rows: str, offset_minutes: int, lateness_minutes: int):
+    """Write each micro-batch's partial counts, and apart from them the rows
+    that came too late to count, as new files.
 
-    A batch replayed after a failure gets a second file under its number;
-    readers take one of them, so nothing counts twice.
+    A batch replayed after a failure gets further files under its number;
+    readers take one attempt, so nothing counts twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         close_ms = (F.col("hour_idx") + 1) * F.lit(HOUR_MS) + F.lit((lateness_minutes - offset_minutes) * 60_000)
         on_time = F.coalesce(F.col("cell_ts") < F.timestamp_millis(close_ms), F.lit(False))
-        counts = kpi.table_counts(batch, measures={
-            "totalSample": on_time, "succSample": on_time & kpi.is_success(), "tooLate": ~on_time})
-        counts.repartition(1).write.parquet(f"{target}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        part = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.where(~on_time).select(*LATE_SCHEMA.names).write.parquet(f"{late_rows}/{part}")
+        counts = kpi.table_counts(batch.where(on_time))
+        counts.write.parquet(f"{target}/{part}")
     return write
 
 
-def _count_by_closing(spark: SparkSession, tables_dir: str, lateness_minutes: int, target: str | None,
-                      checkpoint: str | None, offset_minutes: int) -> DataFrame:
-    """Process the files not seen yet and return the counts of all batches."""
-    target = target or scratch_path(spark, "kpi-stream-closing-counts")
+#: A row set aside as too late: the event as stored, its table and its local hour.
+LATE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("hour_idx", T.LongType()),
+                            *EVENT_SCHEMA.fields])
+
+
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What :func:`_write_batches` wrote to ``path``, one attempt of each batch."""
+    fields = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+    parts = spark.read.schema(fields).parquet(path)
+    chosen = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return parts.join(chosen, ["batch", "attempt"]).select(*schema.names)
+
+
+def _split_by_closing(spark: SparkSession, tables_dir: str, lateness_minutes: int, target: str, late_rows: str,
+                      checkpoint: str | None, offset_minutes: int) -> None:
+    """Process the event files not seen yet."""
     checkpoint = checkpoint or scratch_path(spark, "kpi-stream-closing-checkpoint")
     streams = {name: stream_source(spark, tables_dir, name) for name in EVENT_TABLES}
     events = kpi.with_event_time(union_event_tables(streams), offset_minutes).where(F.col("hour_idx").isNotNull())
     events.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True) \
-        .foreachBatch(_write_batches(target, offset_minutes, lateness_minutes)).start().awaitTermination()
-    fields = [f"{f.name} {f.dataType.simpleString()}" for f in _counts_schema(("totalSample", "succSample", "tooLate")).fields]
-    parts = spark.read.schema(", ".join([*fields, "batch long", "attempt string"])).parquet(target)
-    chosen = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    counts = [c for c in parts.columns if "__" in c]
-    return parts.join(chosen, ["batch", "attempt"]).groupBy(*GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in counts])
+        .foreachBatch(_write_batches(target, late_rows, offset_minutes, lateness_minutes)).start().awaitTermination()
 
 
 def stream_hourly_kpis_with_lateness(spark: SparkSession, tables_dir: str, lateness_minutes: int = 60,
                                      target: str | None = None, checkpoint: str | None = None,
-                                     offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+                                     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+                                     late_rows: str | None = None) -> DataFrame:
     """Streaming KPIs that close each hour ``lateness_minutes`` after it
     ends.
 
     A row counts when it was written (``cell_ts``) before its hour's close,
-    in whatever file, order or run it arrives. Each micro-batch adds its
-    partial counts to ``target``; nothing is kept in memory between batches.
-    Pass the same ``target`` and ``checkpoint`` again to resume.
+    in whatever file, order or run it arrives; other rows go to the table
+    ``late_rows``. Each micro-batch adds its partial counts to ``target``;
+    nothing is kept in memory between batches. Pass the same locations again
+    to resume.
     """
-    counts = _count_by_closing(spark, tables_dir, lateness_minutes, target, checkpoint, offset_minutes)
+    target = target or scratch_path(spark, "kpi-stream-closing-counts")
+    late_rows = late_rows or scratch_path(spark, "kpi-stream-late-rows")
+    _split_by_closing(spark, tables_dir, lateness_minutes, target, late_rows, checkpoint, offset_minutes)
+    parts = _read_batches(spark, target, _counts_schema(tuple(kpi.default_measures())))
+    counts = parts.groupBy(*GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in parts.columns if "__" in c])
     placed = counts.where("mme_info is not null and tac is not null")
     return kpi.kpi_rows(kpi.expand_kpis(placed), date_label("hour_idx"), hour_label("hour_idx"))
 
 
 def stream_too_late_rows(spark: SparkSession, tables_dir: str, lateness_minutes: int = 60,
-                         target: str | None = None, checkpoint: str | None = None,
-                         offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+                         late_rows: str | None = None, checkpoint: str | None = None,
+                         offset_minutes: int = DEFAULT_OFFSET_MINUTES, target: str | None = None) -> DataFrame:
     """Per table and local hour, the rows that
-    :func:`stream_hourly_kpis_with_lateness` sets aside because they were
-    written after the hour closed."""
-    late = _count_by_closing(spark, tables_dir, lateness_minutes, target, checkpoint, offset_minutes) \
-        .groupBy("table_name", "hour_idx").agg(F.sum("tooLate__all").alias("late_rows"))
-    return late.where(F.col("late_rows") > 0).select(
-        "table_name", date_label("hour_idx").alias("date_id"), hour_label("hour_idx").alias("hour_id"),
-        F.col("late_rows").cast("long"))
+    :func:`stream_hourly_kpis_with_lateness` set aside in the table
+    ``late_rows`` because they were written after the hour closed."""
+    target = target or scratch_path(spark, "kpi-stream-closing-counts")
+    late_rows = late_rows or scratch_path(spark, "kpi-stream-late-rows")
+    _split_by_closing(spark, tables_dir, lateness_minutes, target, late_rows, checkpoint, offset_minutes)
+    late = _read_batches(spark, late_rows, LATE_SCHEMA).groupBy("table_name", "hour_idx").agg(
+        F.count(F.lit(1)).alias("late_rows"))
+    return late.select("table_name", date_label("hour_idx").alias("date_id"), hour_label("hour_idx").alias("hour_id"),
+                       "late_rows")
 
 
 #: Rows per table and local hour written an hour or more after their hour ended.

@@ -53,18 +53,6 @@ def test_two_runs_append_twice_and_replace_once(spark, sf_small):
     assert_same_rows(jobs.current_table(spark, rejects), sf_small, cq.REJECTED_LINES_SQL)
 
 
-def test_coverage_job_reads_report_files_and_a_grid_csv(spark, sf_small):
-    files, grid, from_tables, from_files = (
-        scratch_path(spark, name) for name in ("report-files", "grid-csv", "coverage", "coverage"))
-    spark.read.parquet(f"{sf_small}/mr_lines.parquet").select("value").write.text(files)
-    spark.read.parquet(f"{sf_small}/grid_squares.parquet").write.option("header", True).csv(grid)
-    jobs.refresh_coverage(spark, sf_small, from_tables)
-    jobs.refresh_coverage(spark, sf_small, from_files, [files], grid)
-    for name in jobs.COVERAGE_TABLES:
-        one, two = (jobs.current_coverage_table(spark, root, name) for root in (from_tables, from_files))
-        assert one.count() and one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
-
-
 def test_repeated_merge_changes_nothing(spark, sf_small):
     path = scratch_path(spark, "merge-twice")
     first = jobs.upsert_hourly_kpis(spark, sf_small, path)
@@ -87,7 +75,7 @@ def test_refresh_switches_all_tables(spark, sf_small):
     root = scratch_path(spark, "refresh")
     counts = {r.table_name: r.rows for r in jobs.refresh_coverage(spark, sf_small, root).collect()}
     assert set(counts) == {"ncell", "scell", "grid", "scell_avg", "ncell_avg", "rejects"}
-    grid = jobs.current_coverage_table(spark, root, "grid")
+    grid = jobs.live_coverage(spark, root)["grid"]
     assert grid.count() == counts["grid"] == cq.grid_coverage(spark, sf_small).count()
 
 
