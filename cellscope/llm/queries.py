@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm import (additive_quality, backoff_lm, decontamination, exact_dedup, language_id, line_dedup, packing,
-                           secret_scan, shingle_join, url_filter)
+                           secret_scan, shingle_join, source_mixing, token_alignment, url_filter)
 from cellscope.llm.storage import stored
 
 
-def tokenizer_file() -> str:
-    """The lower-case word vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names; the lower-case word vocabulary by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,3 +88,16 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's URL with its rule and verdict."""
     return url_filter.judge_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with how well its tokens in two vocabularies match, measured on all documents."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return token_alignment.score_alignment(token_alignment.aligned_blocks(
+        docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the words that a mix of all sources takes of it."""
+    mixed = source_mixing.mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "passes", "part")
