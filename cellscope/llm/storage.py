@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from contextlib import suppress
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,17 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_memory() -> None:
+    """Give memory that a finished task no longer uses back to the system.
+
+    Spark keeps Python workers for later tasks, and allocators keep what was
+    freed, so without this an executor's workers grow from task to task.
+    """
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):  # only the GNU C library can do this, and only it has to
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def small_or_shuffled(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its row count allows that; else leave it to a shuffled join."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

@@ -31,13 +31,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.storage import stored
+from cellscope.llm.storage import free_memory, stored
 
 #: Documents of a block, and the characters that end a block early.
 BLOCK_DOCUMENTS = 2048
 BLOCK_CHARACTERS = 8_000_000
 #: Words whose alignment a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 450_000
 #: A bitmap is stored as bits once one in so many of a block's documents is in it.
 DENSE = 16
 
@@ -61,6 +61,12 @@ def _byte_of() -> dict[str, int]:
     return {chr(x): x for x in own} | {chr(256 + k): x for k, x in enumerate(rest)}
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order (numpy's own search for them hashes, which takes longer)."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 class Aligner:
     """Alignments of words, each a space and what follows it up to the next cut."""
 
@@ -80,53 +86,76 @@ class Aligner:
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(k) else x.replace("▁", " ").encode()
                         for k, x in enumerate(pieces)]
-        self.a_sizes, self.b_sizes = (np.array([len(x) for x in y]) for y in (self.a_bytes, self.b_bytes))
+        self.space = pieces.index("▁")
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str | None] = []  # the word's groups as text; None if its bytes change
+        self.groups: list[str | None] = []  # the word's groups as text, each with its end; None if its bytes change
         self.stats = np.zeros((0, 4), np.int64)
-        self.pairs = np.zeros(0, np.int64)
+        self.pairs = np.zeros(0, np.int64)  # the distinct pairs
+        self.links = np.zeros(0, np.int64)  # the pairs of all words, as places in `pairs`
+
+    def _exact(self, words: list[str], a_ids: list[list[int]], b_ids: list[list[int]]) -> list[bool]:
+        """Whether both tokenizers keep a word's bytes."""
+        joined = [b"".join(chain.from_iterable(map(of.__getitem__, x) for x in ids))
+                  for of, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))]
+        if joined[0] == joined[1] == ("".join([" " + x for x in words])).encode():
+            # A space begins each word and ends none of them, so words agree where the whole does.
+            return [True] * len(words)
+        return [b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) ==
+                (" " + word).encode() for word, a, b in zip(words, a_ids, b_ids)]
 
     def learn(self, words: list[str]) -> None:
         """Align words that aren't known yet."""
         a_ids = [x.ids for x in self.a.encode_batch_fast([" " + x for x in words], add_special_tokens=False)]
-        space = self.b.piece_to_id("▁")  # the encoder takes an empty word for no text, not for its space
-        b_ids = [ids if word else [space] for word, ids in zip(words, self.b.encode(words, num_threads=1))]
-        exact = [b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) ==
-                 (" " + word).encode() for word, a, b in zip(words, a_ids, b_ids)]
-        a_ids, b_ids = ([x if ok else [] for x, ok in zip(y, exact)] for y in (a_ids, b_ids))
-        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a_ids, b_ids))
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        n_a, n_b = (np.array([len(x) for x in y], np.int64) for y in (a_ids, b_ids))
+        # The encoder takes an empty word for no text, not for its space.
+        b_ids = [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
+        exact = self._exact(words, a_ids, b_ids)
+        if not all(exact):
+            a_ids, b_ids = ([x if ok else [] for x, ok in zip(y, exact)] for y in (a_ids, b_ids))
+        (a, a_sizes, n_a), (b, b_sizes, n_b) = (
+            (list(chain.from_iterable(x)), [len(of[k]) for k in chain.from_iterable(x)], np.array([len(y) for y in x], np.int64))
+            for of, x in ((self.a_bytes, a_ids), (self.b_bytes, b_ids)))
+        a_ends, b_ends = (np.cumsum(np.array(x, np.int64)) for x in (a_sizes, b_sizes))
         word_ends = np.append(0, a_ends)[np.cumsum(n_a)]
         # Between two neighbouring token ends of either kind lies one overlap of an A and a B token.
-        ends = np.union1d(a_ends, b_ends)
-        self.pairs = np.append(self.pairs, a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)])
-        shared = np.intersect1d(a_ends, b_ends)
-        n_links, n_groups = (np.diff(np.searchsorted(x, word_ends, "right"), prepend=0) for x in (ends, shared))
+        ends = _distinct(np.concatenate([a_ends, b_ends]))
+        a_at, b_at = (np.searchsorted(x, ends) for x in (a_ends, b_ends))
+        both = (np.append(a_ends, 0)[a_at] == ends) & (np.append(b_ends, 0)[b_at] == ends)
+        linked = np.array(a, np.int64)[a_at] << 32 | np.array(b, np.int64)[b_at]
+        pairs = _distinct(np.concatenate([self.pairs, linked]))
+        self.links = np.concatenate([np.searchsorted(pairs, self.pairs)[self.links], np.searchsorted(pairs, linked)])
+        self.pairs = pairs
+        n_links, n_groups = (np.diff(np.searchsorted(x, word_ends, "right"), prepend=0) for x in (ends, ends[both]))
         self.stats = np.vstack([self.stats, np.column_stack([n_a, n_b, n_groups, n_links])])
-        a_cuts, b_cuts = ((np.searchsorted(x, shared) + 1).tolist() for x in (a_ends, b_ends))
-        a_text, b_text = (list(map(str, x.tolist())) for x in (a, b))
-        group = a_from = b_from = 0
-        for word, ok, groups in zip(words, exact, n_groups.tolist()):
-            parts = []
-            for group in range(group, group + groups):
-                parts.append(",".join(a_text[a_from:a_cuts[group]]) + "|" + ",".join(b_text[b_from:b_cuts[group]]))
-                a_from, b_from = a_cuts[group], b_cuts[group]
-            group += bool(groups)
-            self.known[word] = len(self.groups)
-            self.groups.append(";".join(parts) if ok else None)
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        texts = self._group_texts(a, b, *(both[np.searchsorted(ends, x)] for x in (a_ends, b_ends)), n_a, n_b)
+        self.groups += texts if all(exact) else [x if ok else None for x, ok in zip(texts, exact)]
+
+    def _group_texts(self, a: list[int], b: list[int], a_last: np.ndarray, b_last: np.ndarray, n_a: np.ndarray,
+                     n_b: np.ndarray) -> list[str]:
+        """The groups of each word as ``a1,a2|b1;``, from the tokens and whether each ends a group."""
+        parts = [f"{k}|" if last else f"{k}," for k, last in zip(a, a_last.tolist())] + \
+                [f"{k};" if last else f"{k}," for k, last in zip(b, b_last.tolist())]
+        # In order: group by group, first its A tokens, then its B tokens.
+        group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
+        order = np.argsort(group, kind="stable")
+        joined = "".join(map(parts.__getitem__, order.tolist()))
+        lengths = np.array([len(x) for x in parts], np.int64)[order]
+        ends = np.append(0, np.cumsum(lengths))[np.cumsum(n_a + n_b)].tolist()
+        return [joined[x:y] for x, y in zip([0, *ends], ends)]
 
     def align(self, texts: list[str | None]) -> tuple[list[list[int]], np.ndarray]:
-        """The known words of each text (none for a text without tokens) and where a word's pairs begin."""
+        """The known words of each text (none for a text without tokens) and where a word's links begin."""
         rows = [_CUT.split(x) if x else [] for x in texts]
         words = set(chain.from_iterable(rows))
-        if len(self.known) + len(words.difference(self.known)) > REMEMBERED_WORDS:
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.forget()
-        if new := sorted(words.difference(self.known)):
-            self.learn(new)
+            new = words
+        if new:
+            self.learn(list(new))
         found = [list(map(self.known.__getitem__, row)) for row in rows]
         changed = {k for k in map(self.known.__getitem__, words) if self.groups[k] is None}
         if changed:
@@ -180,16 +209,18 @@ def _block(aligner: Aligner, number: int, ids: list[int | None], texts: list[str
     ends = np.cumsum(lengths)
     sums = np.vstack([np.zeros((1, 4), np.int64), np.cumsum(aligner.stats[words], axis=0)])
     stats = sums[ends] - sums[ends - lengths]
-    digests = [hashlib.sha256(";".join(map(aligner.groups.__getitem__, x)).encode()).hexdigest() if x else "" for x in found]
+    digests = [hashlib.sha256("".join(map(aligner.groups.__getitem__, x))[:-1].encode()).hexdigest() if x else ""
+               for x in found]
     docs = pa.StructArray.from_arrays(
         [pa.array(ids, pa.int64()), *[pa.array(stats[:, k]) for k in range(4)], pa.array(digests, pa.string())], fields=list(DOCS))
     # Every word's pairs, with the document they are in.
     links = aligner.stats[words, 3]
     at = np.arange(int(links.sum())) + np.repeat(first_pair[words] - (np.cumsum(links) - links), links)
     doc = np.repeat(np.repeat(np.arange(len(found)), lengths), links)
-    pairs, which = np.unique(aligner.pairs[at], return_inverse=True)
-    entries, times = np.unique(which * np.int64(BLOCK_DOCUMENTS) + doc, return_counts=True)
+    entries, times = np.unique(aligner.links[at] * BLOCK_DOCUMENTS + doc, return_counts=True)
     pair, doc = np.divmod(entries, BLOCK_DOCUMENTS)
+    used = _distinct(pair)
+    pair, pairs = np.searchsorted(used, pair), aligner.pairs[used]
     planes = [compress(pair[has], doc[has], len(found)) for digit in range(int(times.max(initial=0)).bit_length())
               for has in [(times >> digit & 1).astype(bool)]]
     counts = sum((_popcounts(x, len(pairs), len(found)) << digit for digit, x in enumerate(planes)), np.zeros(len(pairs), np.int64))
@@ -223,6 +254,7 @@ def _blocks(a_path: str, b_path: str):
                 yield _block(_aligners[key], number, ids[part], texts[part])
                 number += 1
         _aligners[key].forget()
+        free_memory()
     return run
 
 
