@@ -19,6 +19,8 @@ from cellscope.llm.storage import small_or_shuffled, stored
 WINDOW_WORDS, GRAM_WORDS = 13, 8
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same before A-Z are folded.
+_RAW_BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -29,8 +31,9 @@ def words(text: str) -> Column:
 
 def _word_hashes(text: str) -> Column:
     """One hash per word. All letters are folded here, not A-Z alone: that is quicker and can only
-    add hits, which the comparison of words takes away again."""
-    return F.transform(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _BREAKS), ""), lambda w: F.xxhash64(w))
+    add hits, which the comparison of words takes away again. Words are folded one by one, as the
+    small form of some letters depends on what follows them."""
+    return F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), _RAW_BREAKS), ""), lambda w: F.xxhash64(F.lower(w)))
 
 
 def _smallest_hashes(hashes: Column, size: int) -> Column:

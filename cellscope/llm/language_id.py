@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.storage import sample_share, sum_counts
+from cellscope.llm.storage import free_memory, sample_share, sum_counts
 
 #: About so many labelled texts, in all languages together, teach the weights.
 TRAINING_TEXTS = 4000
 FEATURES = 1 << 15
 N_GRAMS = (1, 2, 3)
-#: Characters taken at once; n-grams across such a cut are left out.
+#: Places at which n-grams are taken to begin at once, which bounds the memory for a long text.
 PART = 1 << 18
 
 UNKNOWN = "und"
@@ -32,9 +32,11 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of a whole text, and how often each occurs."""
     total = np.zeros(FEATURES, np.int64)
+    text = text.lower()
     for at in range(0, len(text), PART):
-        codes = np.frombuffer(text[at:at + PART].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+        part = np.frombuffer(text[at:at + PART + max(N_GRAMS) - 1].encode("utf-32-le", "surrogatepass"), np.uint32)
         for n in N_GRAMS:
+            codes = part[:PART + n - 1]
             if len(codes) >= n:
                 mixed = np.full(len(codes) - n + 1, n, np.uint32)
                 for k in range(n):
@@ -125,6 +127,7 @@ def _predict(shared):
                 scores.append(float(chances.max()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              ["id", "lang_pred", "score"])
+        free_memory()
     return run
 
 

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.storage import stored
+from cellscope.llm.storage import CACHES, stored
 
 #: Pieces ranked in one task.
 RANKED_TOGETHER = 100_000
@@ -35,6 +35,7 @@ PIECES = "id long, piece int, start long, length long, ids binary"
 #: A word of Latin letters, which the vocabulary's rules neither part nor change but for case.
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _encoders: dict[str, WordEncoder] = {}
+CACHES.append(_encoders.clear)
 
 
 class WordEncoder:

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.storage import copies_for, small_or_shuffled, stored
+from cellscope.llm.storage import copies_for, free_memory, small_or_shuffled, stored
 from cellscope.llm.text_arrays import mix, shingle_sets
 from cellscope.operators.clusters import component_labels
 
@@ -105,6 +105,8 @@ def _profile(size: int):
                  pa.array(np.arange(n, dtype=np.int32)),
                  pa.array([zlib.compress(np.minimum(x, 255).astype(np.uint8), 1) for x in np.split(counts, n)], pa.binary())],
                 ["id", "n_shingles", "node", "slice", "counts"])
+        del counts
+        free_memory()
     return run
 
 
@@ -142,6 +144,8 @@ def _region_entries(size: int, share: tuple[int, int], levels):
                      pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
                      pa.array(np.concatenate([np.arange(x, dtype=np.int32) for x in lengths]))],
                     ["region", "node", "n", "place"])
+        seen.clear()
+        free_memory()
     return run
 
 
@@ -160,6 +164,7 @@ def _compare(size: int):
                     out.append((keys[row], members[row], common, len(pivot) + len(shingles) - common))
             columns = list(zip(*out)) or [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["a", "b", "common", "together"])
+        free_memory()
     return run
 
 

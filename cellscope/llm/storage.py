@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+from collections.abc import Callable
 from contextlib import suppress
 
 import numpy as np
@@ -26,12 +27,19 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def free_memory() -> None:
+#: What to call to empty the caches that modules keep in a worker between their own tasks.
+CACHES: list[Callable[[], None]] = []
+
+
+def free_memory(caches: bool = True) -> None:
     """Give memory that a finished task no longer uses back to the system.
 
     Spark keeps Python workers for later tasks, and allocators keep what was
     freed, so without this an executor's workers grow from task to task.
+    ``caches`` also empties those of earlier operations.
     """
+    for clear in CACHES if caches else ():
+        clear()
     pa.default_memory_pool().release_unused()
     with suppress(OSError, AttributeError):  # only the GNU C library can do this, and only it has to
         ctypes.CDLL("libc.so.6").malloc_trim(0)

@@ -85,11 +85,15 @@ def _long_text_words(data: np.ndarray) -> np.ndarray:
         if len(spaces) or len(window) == len(data) - at:
             end = at + (spaces[-1] + 1 if len(spaces) and at + len(window) < len(data) else len(window))
             parts.append(_hash_words(data[at:end], np.array([0, end - at]))[0])
-        else:  # one word longer than the window
+        else:  # one word as long as the window or longer
             end = at + len(window)
             while end < len(data) and not _SPACE[data[end]]:
                 rest = np.flatnonzero(_SPACE[data[end:end + GROUP_BYTES]])
                 end = end + rest[0] if len(rest) else min(len(data), end + GROUP_BYTES)
+            if end - at == GROUP_BYTES:
+                parts.append(_hash_words(data[at:end], np.array([0, end - at]))[0])
+                at = end
+                continue
             digest = hashlib.blake2b(data[at:end].tobytes().lower(), digest_size=8).digest()
             parts.append(np.frombuffer(digest, _U))
         at = end
