@@ -15,10 +15,12 @@ from cellscope.llm.queries import tokenizer_file
 from cellscope.llm.storage import stored, without
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without any letter."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None) -> DataFrame:
+    """Keep documents in the given languages, by default in any that the labels know.
+    Null texts and texts without any letter have no language."""
     found = language_id.identify_languages(docs, F.lit(True))
-    return without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN), "doc_id")
+    wanted = F.col("lang_pred") != language_id.UNKNOWN if languages is None else F.col("lang_pred").isin(languages)
+    return without(docs, found.where(~wanted), "doc_id")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
