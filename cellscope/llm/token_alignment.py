@@ -20,7 +20,7 @@ cut before spaces, and each worker tokenizes a word that it remembers only once.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -49,6 +49,9 @@ BLOCKS = pa.schema([("block", pa.int64()), ("docs", pa.list_(DOCS)), ("pairs", p
 BLOCKS_SQL = ("block long, docs array<struct<id long, n_a long, n_b long, n_groups long, n_links long, "
               "groups_sha256 string>>, pairs array<long>, documents array<long>, links array<long>, postings array<binary>")
 
+#: Where a byte-level vocabulary cuts a text before it merges bytes: endings after an apostrophe,
+#: letters, numbers and other characters, each with a space before them, and white space.
+WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Before a space that follows something else.
 _CUT = re.compile(r"(?<=\S) ")
 
@@ -72,11 +75,10 @@ class Aligner:
 
     def __init__(self, a_path: str, b_path: str) -> None:
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(a_path)
-        self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         letters, special = _byte_of(), {x.content for x in self.a.get_added_tokens_decoder().values()}
         entries = sorted((k, x) for x, k in self.a.get_vocab().items())
@@ -87,6 +89,17 @@ class Aligner:
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(k) else x.replace("▁", " ").encode()
                         for k, x in enumerate(pieces)]
         self.space = pieces.index("▁")
+        merges = json.loads(self.a.to_str())["model"]["merges"]
+        merged = [self.a.token_to_id("".join(x) if isinstance(x, list) else x.replace(" ", "")) for x in merges]
+        if merged != sorted(merged):
+            raise ValueError(f"{a_path}: the ids aren't in the order of the merge rules")
+        # Merging by ids is then the same as by rules, and this encoder is twice as fast.
+        ranks = {x: k for k, x in enumerate(self.a_bytes) if x and self.a.id_to_token(k) not in special}
+        self.encode_a = tiktoken.Encoding("a", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in y]) for y in (self.a_bytes, self.b_bytes))
+        count = max(len(self.a_bytes), len(self.b_bytes))
+        self.texts = {end: [f"{k}{end}" for k in range(count)] for end in ",|;"}
+        self.digits = np.array([len(str(k)) for k in range(count)])
         self.forget()
 
     def forget(self) -> None:
@@ -108,22 +121,21 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Align words that aren't known yet."""
-        a_ids = [x.ids for x in self.a.encode_batch_fast([" " + x for x in words], add_special_tokens=False)]
+        a_ids = [self.encode_a(" " + x) for x in words]
         # The encoder takes an empty word for no text, not for its space.
         b_ids = [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
         exact = self._exact(words, a_ids, b_ids)
         if not all(exact):
             a_ids, b_ids = ([x if ok else [] for x, ok in zip(y, exact)] for y in (a_ids, b_ids))
-        (a, a_sizes, n_a), (b, b_sizes, n_b) = (
-            (list(chain.from_iterable(x)), [len(of[k]) for k in chain.from_iterable(x)], np.array([len(y) for y in x], np.int64))
-            for of, x in ((self.a_bytes, a_ids), (self.b_bytes, b_ids)))
-        a_ends, b_ends = (np.cumsum(np.array(x, np.int64)) for x in (a_sizes, b_sizes))
+        (a, n_a), (b, n_b) = ((np.fromiter(chain.from_iterable(x), np.int64), np.fromiter(map(len, x), np.int64))
+                              for x in (a_ids, b_ids))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         word_ends = np.append(0, a_ends)[np.cumsum(n_a)]
         # Between two neighbouring token ends of either kind lies one overlap of an A and a B token.
         ends = _distinct(np.concatenate([a_ends, b_ends]))
         a_at, b_at = (np.searchsorted(x, ends) for x in (a_ends, b_ends))
         both = (np.append(a_ends, 0)[a_at] == ends) & (np.append(b_ends, 0)[b_at] == ends)
-        linked = np.array(a, np.int64)[a_at] << 32 | np.array(b, np.int64)[b_at]
+        linked = a[a_at] << 32 | b[b_at]
         pairs = _distinct(np.concatenate([self.pairs, linked]))
         self.links = np.concatenate([np.searchsorted(pairs, self.pairs)[self.links], np.searchsorted(pairs, linked)])
         self.pairs = pairs
@@ -133,16 +145,17 @@ class Aligner:
         texts = self._group_texts(a, b, *(both[np.searchsorted(ends, x)] for x in (a_ends, b_ends)), n_a, n_b)
         self.groups += texts if all(exact) else [x if ok else None for x, ok in zip(texts, exact)]
 
-    def _group_texts(self, a: list[int], b: list[int], a_last: np.ndarray, b_last: np.ndarray, n_a: np.ndarray,
+    def _group_texts(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, n_a: np.ndarray,
                      n_b: np.ndarray) -> list[str]:
         """The groups of each word as ``a1,a2|b1;``, from the tokens and whether each ends a group."""
-        parts = [f"{k}|" if last else f"{k}," for k, last in zip(a, a_last.tolist())] + \
-                [f"{k};" if last else f"{k}," for k, last in zip(b, b_last.tolist())]
+        more, a_end, b_end = (self.texts[x] for x in ",|;")
+        parts = [a_end[k] if last else more[k] for k, last in zip(a.tolist(), a_last.tolist())] + \
+                [b_end[k] if last else more[k] for k, last in zip(b.tolist(), b_last.tolist())]
         # In order: group by group, first its A tokens, then its B tokens.
         group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
         order = np.argsort(group, kind="stable")
         joined = "".join(map(parts.__getitem__, order.tolist()))
-        lengths = np.array([len(x) for x in parts], np.int64)[order]
+        lengths = self.digits[np.concatenate([a, b])[order]] + 1
         ends = np.append(0, np.cumsum(lengths))[np.cumsum(n_a + n_b)].tolist()
         return [joined[x:y] for x, y in zip([0, *ends], ends)]
 

@@ -23,6 +23,7 @@ def _spans(ids, byte_of):
 def _expected(rows):
     """The result from whole texts."""
     aligner = ta.Aligner(A, B)
+    aligner.a.encode_special_tokens = True
     links, found = Counter(), []
     for id_, text in rows:
         a, b = [], []
