@@ -10,11 +10,14 @@ rule out most pairs:
    the window that the allowed distance opens).
 2. **Pivots.** Each region takes one of its documents as pivot and measures the
    exact distance of the others to it. Linked ones form classes.
-3. **Recursion.** Documents of one class need no more comparing. A region that
-   still holds several classes takes a next pivot as long as it is large; in
-   small ones, pairs of different classes remain if their sizes, their places in
-   the order and, by the triangle inequality, their distances to the pivot allow
-   a link. These are compared exactly.
+3. **Recursion.** Documents of one class need no more comparing. A large region
+   that still holds several classes is parted like the whole corpus, by an order
+   of its own: shingles that are rare within the region come first. What most of
+   its members share thus opens no region again, so regions shrink by a factor,
+   not by a document, with every level.
+4. **Pairs.** In small regions, pairs of different classes remain if their sizes,
+   their places in the order and, by the triangle inequality, their distances to
+   the pivot allow a link. These are compared exactly.
 
 No link is lost and none is guessed. Identical sets count as one document
 throughout, so groups of copies never form pairs. The global order comes from a
@@ -39,7 +42,7 @@ from cellscope.operators.clusters import component_labels
 #: Counters of the shingle sketch (one byte each once summed), and the rows it is summed in.
 SKETCH_BITS = 24
 SKETCH_SLICES = 64
-#: Regions of more documents take further pivots before pairs are compared.
+#: Regions with more pairs to look at than so many documents have are parted again.
 PAIR_REGION = 4096
 _U = np.uint64
 
@@ -149,6 +152,69 @@ def _region_entries(size: int, share: tuple[int, int], levels):
     return run
 
 
+def _whole_sets(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, shingles in shingle_sets(batch.column(1), size):
+                if len(shingles):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(row, 1), pa.array([len(shingles)], pa.int32()), pa.array([_set_key(shingles)]),
+                         pa.ListArray.from_arrays([0, len(shingles)], pa.array(shingles.view(np.int64)))],
+                        ["id", "n", "node", "shingles"])
+        free_memory()
+    return run
+
+
+def _with_partner(entries: DataFrame, member: str, share: tuple[int, int]) -> DataFrame:
+    """Entries of regions in which two different values of ``member`` may link.
+
+    Of a linked pair, the smaller set has the first shingle that both share so early
+    that what follows could link it to a set of its own size. Regions without such
+    an entry have no pair, and larger sets need one of like size.
+    """
+    num, den = share
+    early = f"(n - place) * {num + den}L >= n * {2 * num}L"
+    ends = entries.selectExpr(
+        "*", f"min({member}) over (partition by region) as _lo", f"max({member}) over (partition by region) as _hi",
+        f"min(if({early}, n, null)) over (partition by region) as _least",
+        f"max(if({early}, n, null)) over (partition by region) as _most")
+    return ends.where(f"_lo < _hi and n >= _least and n * {num}L <= _most * {den}L").drop("_lo", "_hi", "_least", "_most")
+
+
+def part_regions(docs: DataFrame, regions: DataFrame, size: int, share: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Part each region ``(region, id, n, class)`` by the shingles that are rare within it.
+
+    Returns the new regions and links ``(a, b)``. Two linked members share one of
+    the first shingles of both in the region's own order, as in the whole corpus. If
+    that is one that all members have, they share just these common ones; then both
+    also link to the region's smallest set, which the sizes alone tell.
+    """
+    spark, (num, den) = docs.sparkSession, share
+    # Shingles of one passage open regions of the same members, of which one is enough.
+    same = regions.groupBy("region").agg(F.bit_xor(F.xxhash64("id")).alias("_x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("_y"))
+    regions = stored(spark, regions.join(same.groupBy("_x", "_y").agg(F.min("region").alias("region")), "region")
+                     .select("region", "id", "n", "class"), "large-regions")
+    wanted = small_or_shuffled(stored(spark, regions.select("id").distinct(), "members"))
+    sets = stored(spark, docs.join(wanted, "id").select("id", "text").mapInArrow(
+        _whole_sets(size), "id long, n int, node long, shingles array<long>").dropDuplicates(["id", "node"]), "member-sets")
+
+    members = regions.join(sets, ["id", "n"])
+    whole = members.groupBy("region").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("n", "id")).alias("least"))
+    rows = members.select("region", "id", "n", "node", "class", F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("region", "shingle").agg(F.count(F.lit(1)).alias("found")).where("found > 1").join(whole, "region")
+    counts = stored(spark, counts, "shingle-counts")
+    # Shingles of one member alone come first in the order and open no region: the others' places count from the end.
+    placed = rows.join(counts.select("region", "shingle", "found", "members"), ["region", "shingle"]).selectExpr(
+        "*", "n - row_number() over (partition by region, id, node order by found desc, shingle desc) as place")
+    parts = placed.where(f"found < members and (n - place) * {den}L >= n * {num}L").select(
+        F.xxhash64("region", "shingle").alias("region"), "id", "n", "place", "class", F.lit(None).cast("double").alias("distance"))
+
+    common = counts.where("found = members").groupBy("region", "least").agg(F.count(F.lit(1)).alias("common"))
+    links = regions.join(common, "region").where(
+        f"id != least.id and common * {num + den}L >= (n + least.n) * {num}L").select(F.col("least.id").alias("a"), F.col("id").alias("b"))
+    return stored(spark, _with_partner(parts, "class", share).distinct(), "regions"), stored(spark, links.distinct(), "links")
+
+
 def _compare(size: int):
     """Distances of texts to the pivot text that comes before them in the sorted rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,8 +287,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     entries = docs.select("text").mapInArrow(
         _region_entries(shingle_words, share, levels), "region long, node long, n int, place int")
-    ends = entries.selectExpr("*", "min(node) over (partition by region) as _lo", "max(node) over (partition by region) as _hi")
-    shared = stored(spark, ends.where("_lo < _hi").select("region", "node", "n", "place").distinct(), "regions")
+    shared = stored(spark, _with_partner(entries, "node", share).select("region", "node", "n", "place").distinct(), "regions")
     same_set = sets.where("n_shingles > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"))
     regions = stored(spark, shared.join(same_set, "node").select(
         "region", "id", "n", "place", F.col("id").alias("class"), F.lit(None).cast("double").alias("distance")), "regions")
@@ -231,11 +296,10 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # they have in common lies from there on in the order.
     may_link = (f"least(a_n, b_n) * {den}L >= greatest(a_n, b_n) * {num}L and "
                 f"least(a_n - a_place, b_n - b_place) * {num + den}L >= (a_n + b_n) * {num}L")
-    links = None
+    links = small = None
     while True:
         pivots = regions.groupBy("region").agg(F.min(F.struct("id", "n", "place", "class")).alias("p"))
-        around = regions.join(pivots, "region").where("id != p.id")
-        pairs = around.where("class != p.class").select(
+        pairs = regions.join(pivots, "region").where("id != p.id and class != p.class").select(
             F.col("p.id").alias("a"), F.col("p.n").alias("a_n"), F.col("p.place").alias("a_place"),
             F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place")) \
             .where(may_link).select("a", "b").distinct()
@@ -244,23 +308,31 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         links = found if links is None else links.unionByName(found)
         classes = _classes(links)
         distances = measured.select("a", F.col("b").alias("id"), (1 - F.col("common") / F.col("together")).alias("_d"))
-        known = around.select("region", "id", "n", "place", F.col("p.id").alias("a")) \
-            .join(distances, ["a", "id"], "left").join(classes, "id", "left") \
-            .select("region", "id", "n", "place", F.coalesce("label", "id").alias("class"), F.col("_d").alias("distance"))
+        settled = pivots.selectExpr("region", "p.id as a").join(classes.selectExpr("id as a", "label as _label"), "a", "left") \
+            .select("region", "a", F.coalesce("_label", "a").alias("pivot_class"))
         # The pivot itself is settled; what is left of a region matters while it holds several classes.
-        several = known.groupBy("region").agg(F.min("class").alias("_lo"), F.max("class").alias("_hi"),
-                                              F.count(F.lit(1)).alias("_size")).where("_lo < _hi")
-        regions = stored(spark, known.join(several.select("region", "_size"), "region"), "regions")
-        if (regions.agg(F.max("_size")).first()[0] or 0) <= PAIR_REGION:
+        known = regions.join(settled, "region").where("id != a").join(distances, ["a", "id"], "left").join(classes, "id", "left") \
+            .select("region", "id", "n", "place", F.coalesce("label", "id").alias("class"), F.col("_d").alias("distance"), "pivot_class")
+        several = known.groupBy("region").agg(
+            F.min("class").alias("_lo"), F.max("class").alias("_hi"),
+            (F.count(F.lit(1)) * F.count_if(F.col("class") != F.col("pivot_class"))).alias("_pairs")).where("_lo < _hi")
+        regions = stored(spark, known.join(several.select("region", "_pairs"), "region"), "regions")
+        is_large = F.col("_pairs") > PAIR_REGION ** 2
+        small = regions.where(~is_large) if small is None else small.unionByName(regions.where(~is_large))
+        if regions.where(is_large).isEmpty():
             break
-        regions = regions.drop("_size")
+        regions, found = part_regions(docs, regions.where(is_large), shingle_words, share)
+        links = links.unionByName(found)
 
-    one = regions.selectExpr("region", "id as a", "n as a_n", "place as a_place", "class as a_class", "distance as a_d")
-    two = regions.selectExpr("region", "id as b", "n as b_n", "place as b_place", "class as b_class", "distance as b_d")
+    # One of a pair is outside the pivot's class, so a region with one large class has few pairs.
+    one = small.where("class != pivot_class").selectExpr(
+        "region", "id as a", "n as a_n", "place as a_place", "class as a_class", "distance as a_d")
+    two = small.selectExpr("region", "id as b", "n as b_n", "place as b_place", "class as b_class", "distance as b_d", "pivot_class")
     pairs = one.join(two, "region").where(
-        f"a < b and a_class != b_class and {may_link}"
+        f"a_class != b_class and (a < b or b_class = pivot_class) and {may_link}"
         # Triangle inequality; the small margin is for rounding.
-        f" and (a_d is null or b_d is null or abs(a_d - b_d) <= {1 - num / den + 1e-9})").select("a", "b").distinct()
+        f" and (a_d is null or b_d is null or abs(a_d - b_d) <= {1 - num / den + 1e-9})") \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     measured = compare_pairs(docs, likely_pairs(pairs, outlines, share), shingle_words)
     links = links.unionByName(measured.where(f"common * {den} >= together * {num}").select("a", "b"))
     classes = _classes(stored(spark, links, "links"))
