@@ -223,12 +223,15 @@ def carrier_mix(serving: DataFrame) -> DataFrame:
         "share", F.col("reports") / F.sum("reports").over(square))
 
 
-def approx_reports(located: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per square and serving cell: a HyperLogLog++ estimate of distinct
-    reports, for inputs too large for exact distinct counts. With ``rsd``
-    = 1% the estimate is within a few percent of the exact count."""
+def approx_reports(located: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Per square and serving cell: a HyperLogLog estimate of distinct reports,
+    for inputs too large for exact distinct counts. With 2^12 buckets the
+    standard error is below 2%. Sketches of few reports take a few bytes only,
+    and most squares hear a cell in few reports."""
+    # Sketches skip empty text, which is a report id like any other, so they get its hash.
+    report = F.when(F.col("reportid").isNotNull(), F.xxhash64("reportid"))
     return located.groupBy("id", "ecgi").agg(
-        F.approx_count_distinct("reportid", rsd).cast("double").alias("reportNumApprox"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(report, log_buckets)).cast("double").alias("reportNumApprox"))
 
 
 def approx_rsrp_quantiles(located: DataFrame, accuracy: int = 10_000) -> DataFrame:

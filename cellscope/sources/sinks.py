@@ -33,8 +33,12 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing exactly the
-    partitions present in ``df`` and keeping all others."""
-    (df.write.mode("overwrite")
+    partitions present in ``df`` and keeping all others.
+
+    Rows of a partition are brought together first, so that not every task
+    writes a small file to every partition; large partitions are split again.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
      .parquet(path))
@@ -56,14 +60,18 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, schema: T.S
     untouched partitions are not rewritten. The merged partitions are first
     staged in a new table (so the target is never read while it is being
     replaced), then swapped in with a dynamic partition overwrite. Merging
-    the same updates twice leaves the table unchanged.
+    the same updates twice leaves the table unchanged. The updates are computed
+    once and kept in a table of their own, as three steps read them.
     """
     columns = [f.name for f in schema.fields]
+    pending = scratch_path(spark, "merge-updates")
+    updates.select(*columns).write.parquet(pending)
+    updates = spark.read.schema(schema).parquet(pending)
     current = read_partitioned(spark, path, schema, columns)
     touched = updates.select(*partition_cols).distinct()
     stored = current.join(touched, partition_cols, "left_semi")
     kept = stored.join(updates.select(*key_cols), key_cols, "left_anti")
-    merged = kept.unionByName(updates.select(*columns))
+    merged = kept.unionByName(updates)
     staging = scratch_path(spark, "merge-staging")
     merged.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
     staged = read_partitioned(spark, staging, schema, columns)

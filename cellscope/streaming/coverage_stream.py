@@ -2,12 +2,12 @@
 
 New report files are parsed as they arrive. Unusable lines are appended to
 a quarantine table; usable lines are placed on the grid (a static,
-broadcast lookup) and reduced to distinct (square, serving cell, report)
-keys with streaming de-duplication, appended to a key table. Both sinks
-are file sinks whose commits are tracked in the checkpoint, so a restart
-resumes without losing or repeating lines. The summary itself (reports
-per square summed over cells, distinct cells per square) is a small batch
-aggregation over the key table.
+broadcast lookup) and each batch appends its distinct (square, serving
+cell, report) keys to a key table. The stream keeps no state, however many
+reports it has seen: keys that several batches share, or that a batch wrote
+again after a restart, are counted once when the table is read. The summary
+itself (reports per square summed over cells, distinct cells per square) is
+a batch aggregation over the key table.
 """
 
 from __future__ import annotations
@@ -45,16 +45,15 @@ def stream_grid_summary(spark: SparkSession, tables_dir: str, keys_path: str | N
                   .option("path", rejects_path)
                   .option("checkpointLocation", f"{checkpoint}/rejects")
                   .trigger(availableNow=True).start())
-    keys = (assign_squares(parse_lines(lines), grid)
-            .select("id", "ecgi", "reportid")
-            .dropDuplicates(["id", "ecgi", "reportid"]))
-    distinct = (keys.writeStream.format("parquet").outputMode("append")
-                .option("path", keys_path)
+    keys = assign_squares(parse_lines(lines), grid).select("id", "ecgi", "reportid")
+    spark.createDataFrame([], keys.schema).write.mode("append").parquet(keys_path)  # there even without any input
+    distinct = (keys.writeStream
+                .foreachBatch(lambda batch, _: batch.distinct().write.mode("append").parquet(keys_path))
                 .option("checkpointLocation", f"{checkpoint}/keys")
                 .trigger(availableNow=True).start())
     quarantine.awaitTermination()
     distinct.awaitTermination()
-    return summary_from_keys(spark.read.parquet(keys_path), grid)
+    return summary_from_keys(spark.read.schema(keys.schema).parquet(keys_path).distinct(), grid)
 
 
 def summary_from_keys(keys: DataFrame, grid) -> DataFrame:

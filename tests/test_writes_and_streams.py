@@ -13,7 +13,7 @@ from cellscope.session import scratch_path
 from cellscope.sources.events import read_event_tables
 from cellscope.operators import kpi
 from cellscope.operators.event_audit import table_counts
-from cellscope.sources.sinks import merge_by_key
+from cellscope.sources.sinks import merge_by_key, overwrite_partitions
 from cellscope.streaming import coverage_stream, kpi_stream
 from tests.conftest import assert_same_rows
 
@@ -71,6 +71,24 @@ def test_stream_restart_does_not_double_count(spark, sf_small):
     assert once == again and once
 
 
+def test_coverage_stream_counts_repeated_files_once(spark, sf_small):
+    """The lines delivered twice, in two runs over the same tables."""
+    folder, keys, rejects, progress = (scratch_path(spark, x) for x in ("lines", "keys", "line-rejects", "line-progress"))
+    spark.read.parquet(f"{sf_small}/grid_squares.parquet").write.parquet(f"{folder}/grid_squares.parquet")
+    lines = spark.read.parquet(f"{sf_small}/mr_lines.parquet")
+    for _ in range(2):
+        lines.write.mode("append").parquet(f"{folder}/mr_lines.parquet")
+        summary = coverage_stream.stream_grid_summary(spark, folder, keys, rejects, progress)
+        assert_same_rows(summary, sf_small, cq.GRID_COVERAGE_SQL)
+
+
+def test_partitions_are_written_as_few_files(spark):
+    path = scratch_path(spark, "few-files")
+    overwrite_partitions(spark.range(0, 1000, 1, 16).selectExpr("id", "id % 3 as part"), path, ["part"])
+    written = spark.read.parquet(path)
+    assert written.count() == 1000 and len(written.inputFiles()) == 3
+
+
 def test_refresh_switches_all_tables(spark, sf_small):
     root = scratch_path(spark, "refresh")
     counts = {r.table_name: r.rows for r in jobs.refresh_coverage(spark, sf_small, root).collect()}
