@@ -2,7 +2,7 @@
 
 ``gap_fill`` spreads measured square means into empty squares by repeated
 neighbour averaging (a Jacobi relaxation with the measured squares held
-fixed). ``fit_rsrp_model`` / ``predict_rsrp`` learn serving RSRP from the
+fixed), from coarse tiles down to squares. ``fit_rsrp_model`` / ``predict_rsrp`` learn serving RSRP from the
 distance and bearing between a square and its serving site with Spark ML
 linear regression, and predict it for empty squares from the sites near
 them. Both run as joins and aggregations over the square table; the
@@ -17,58 +17,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.operators.grid import Grid
+from cellscope.operators.pyramid import top_level
 from cellscope.session import shared_dir
 
 EARTH_RADIUS_M = 6_371_000.0
 
 
-def _neighbour_edges(grid: Grid) -> DataFrame:
-    """Each square of the grid with its (up to four) edge neighbours."""
-    squares = grid.squares.select("id", "xIndex", "yIndex")
+def _settle(tiles: DataFrame, tolerance: float, rounds: int) -> tuple[DataFrame, int]:
+    """Average tiles ``(x, y, fixed, rsrp, changed)`` with their neighbours until none
+    moves by more than ``tolerance``; ``rounds`` is the number of rounds before.
+
+    Every tile sends its value to itself and its four neighbours, so a round is one aggregation.
+    Its own value counts in the mean: without it, neighbours would swap high and low values for long.
+    """
     steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                      for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1))])
-    probes = squares.select("id", "xIndex", "yIndex", F.inline(steps)) \
-        .select(F.col("id").alias("src"), (F.col("xIndex") + F.col("dx")).alias("nx_"),
-                (F.col("yIndex") + F.col("dy")).alias("ny_"))
-    inside = (F.col("nx_") >= 0) & (F.col("nx_") < grid.nx) & (F.col("ny_") >= 0) & (F.col("ny_") < grid.ny)
-    return probes.where(inside).select(
-        "src", (F.lit(grid.nx) * F.col("ny_") + F.col("nx_") + 1).cast("int").alias("dst"))
+                      for dx, dy in ((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))])
+    own = "dx = 0 and dy = 0"
+    for step in count(rounds + 1):
+        met = tiles.select("*", F.inline(steps)).groupBy((F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y")).agg(
+            *[F.expr(f"max(if({own}, {name}, null))").alias(name) for name in ("fixed", "rsrp", "changed")],
+            F.avg("rsrp").alias("_around")).where("changed is not null")
+        moved = met.withColumn("_new", F.coalesce("fixed", "_around", "rsrp"))
+        changes = F.col("_new").isNotNull() & (F.col("rsrp").isNull() | (F.abs(F.col("_new") - F.col("rsrp")) > tolerance))
+        tiles = moved.select("x", "y", "fixed", F.col("_new").alias("rsrp"),
+                             F.when(changes, F.lit(step)).otherwise(F.col("changed")).alias("changed")).checkpoint()
+        if tiles.where(F.col("changed") == step).isEmpty():
+            return tiles, step
 
 
 def gap_fill(measured: DataFrame, grid: Grid, tolerance: float = 0.05) -> DataFrame:
     """Every grid square with a serving RSRP estimate.
 
-    ``measured`` holds ``id`` and ``meanRSRP`` of squares with reports;
-    they keep their value. Each round an empty square takes the mean of its
-    neighbours' current values (ignoring neighbours still empty). Rounds
-    stop when no value moves by more than ``tolerance`` dB and no square
-    was newly filled. Output: ``id``, ``xIndex``,
-    ``yIndex``, ``rsrp`` (null if unreachable), ``measured``, ``rounds``
-    (the round that last changed the value).
+    ``measured`` holds ``id`` and ``meanRSRP`` of squares with reports; they keep
+    their value. Empty squares settle at the mean of their neighbours. Averaging
+    alone moves values by one square a round, so a wide hole would take as many
+    rounds as it is wide. Therefore tiles of two by two squares, of two by two of
+    those and so on are settled first, from the first level without an empty tile
+    down, and each level starts from the values of the one above.
+
+    Output: ``id``, ``xIndex``, ``yIndex``, ``rsrp`` (null only if nothing is
+    measured), ``measured``, ``rounds`` (the round that last moved the value by
+    more than ``tolerance`` dB, counted over all levels; 0 if none did).
     """
     shared_dir(measured.sparkSession)
-    edges = _neighbour_edges(grid).checkpoint()
-    base = grid.squares.select("id", "xIndex", "yIndex").join(
-        measured.select("id", F.col("meanRSRP").alias("fixed")), "id", "left")
-    values = base.select("id", "fixed", F.col("fixed").alias("rsrp"),
-                         F.lit(0).alias("rounds")).checkpoint()
-    for step in count(1):
-        around = edges.join(values.select(F.col("id").alias("dst"), "rsrp"), "dst") \
-            .groupBy(F.col("src").alias("id")).agg(F.avg("rsrp").alias("_avg"))
-        moved = values.join(around, "id", "left").select(
-            "id", "fixed", "rounds", F.col("rsrp").alias("_old"),
-            F.coalesce("fixed", "_avg").alias("rsrp"))
-        changed_expr = (F.col("_old").isNull() & F.col("rsrp").isNotNull()) | \
-            (F.abs(F.col("rsrp") - F.col("_old")) > tolerance)
-        nxt = moved.select("id", "fixed", "rsrp",
-                           F.when(changed_expr, F.lit(step)).otherwise(F.col("rounds")).alias("rounds")) \
-            .checkpoint()
-        changed = nxt.where(F.col("rounds") == step).limit(1).count()
-        values = nxt
-        if not changed:
-            break
-    return values.join(grid.squares.select("id", "xIndex", "yIndex"), "id").select(
-        "id", "xIndex", "yIndex", "rsrp", F.col("fixed").isNotNull().alias("measured"), "rounds")
+    levels = [grid.squares.select("id", F.col("xIndex").alias("x"), F.col("yIndex").alias("y")).join(
+        measured.select("id", F.col("meanRSRP").alias("fixed")), "id", "left").select("x", "y", "fixed").checkpoint()]
+    while len(levels) <= top_level(grid) and not levels[-1].where("fixed is null").isEmpty():
+        levels.append(levels[-1].groupBy(F.shiftright("x", 1).alias("x"), F.shiftright("y", 1).alias("y"))
+                      .agg(F.avg("fixed").alias("fixed")).checkpoint())
+    tiles, rounds = levels.pop().select("x", "y", "fixed", F.col("fixed").alias("rsrp"), F.lit(0).alias("changed")), 0
+    while levels:
+        above = tiles.select(F.col("x").alias("_x"), F.col("y").alias("_y"), "rsrp")
+        finer = levels.pop().withColumns({"_x": F.shiftright("x", 1), "_y": F.shiftright("y", 1)}).join(above, ["_x", "_y"])
+        tiles, rounds = _settle(finer.select("x", "y", "fixed", F.coalesce("fixed", "rsrp").alias("rsrp"), F.lit(0).alias("changed")),
+                                tolerance, rounds)
+    return tiles.select((F.lit(grid.nx) * F.col("y") + F.col("x") + 1).cast("int").alias("id"), F.col("x").alias("xIndex"),
+                        F.col("y").alias("yIndex"), "rsrp", F.col("fixed").isNotNull().alias("measured"), F.col("changed").alias("rounds"))
 
 
 def _square_centres(grid: Grid) -> DataFrame:

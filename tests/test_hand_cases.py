@@ -14,7 +14,7 @@ from cellscope.operators import coverage as cov
 from cellscope.operators import kpi
 from cellscope.operators import neighbours as nb
 from cellscope.operators.clusters import connected_squares
-from cellscope.operators.estimation import fit_rsrp_model, predict_rsrp, training_rows
+from cellscope.operators.estimation import fit_rsrp_model, gap_fill, predict_rsrp, training_rows
 from cellscope.operators.grid import GridError, assign_squares, load_grid
 from cellscope.operators.sites import locate_sites, site_positions
 from cellscope.plans.coverage_queries import CoverageInputs
@@ -228,6 +228,22 @@ def test_approx_reports_within_tolerance(spark, sf_mid):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_wide_hole_fills_in_few_rounds(spark):
+    """Two measured columns, 200 squares apart: the values between them fall evenly."""
+    nx, ny = 202, 3
+    grid = load_grid(spark.createDataFrame(
+        [(str(nx * y + x + 1), str(x), str(x + 1), str(y), str(y + 1)) for y in range(ny) for x in range(nx)],
+        "id string, longitudeMin string, longitudeMax string, latitudeMin string, latitudeMax string"))
+    measured = spark.createDataFrame([(nx * y + x + 1, -60.0 - 40.0 * (x > 0)) for y in range(ny) for x in (0, nx - 1)],
+                                     "id int, meanRSRP double")
+    filled = {(r.xIndex, r.yIndex): r for r in gap_fill(measured, grid).collect()}
+    assert len(filled) == nx * ny and all(r.id == nx * y + x + 1 for (x, y), r in filled.items())
+    assert max(r.rounds for r in filled.values()) <= 60
+    assert all(abs(r.rsrp - (-60 - 40 * x / (nx - 1))) < 4 for (x, _), r in filled.items())
+    assert {x for (x, _), r in filled.items() if r.measured} == {0, nx - 1}
+    assert {r.rsrp for r in gap_fill(measured.limit(0), grid).collect()} == {None}
+
+
 def test_rsrp_prediction_reaches_squares_far_from_any_site(spark):
     grid = load_grid(_grid(spark, n=50))
     sites = spark.createDataFrame([("1-1", 1.0, 1.0, 0, 0), ("1-2", 4.0, 1.0, 3, 0)],
