@@ -1,9 +1,11 @@
 """Outages: unbroken runs of failed attempts between successes.
 
-Events are counted per instant first, so repeats cost one row. Time is then
-cut into segments, and the instants of a group (a KPI, node and area) are
-put in order within each segment; a group that holds most of the events is
-spread over as many tasks as it has segments. A run that starts and ends
+Time is cut into segments, and the events of a node, area and segment meet in
+one of as many tasks as the number of events asks for, so a task's memory does
+not grow with the tables. There they are counted per instant first, so repeats
+cost one row, and the instants of a group (a KPI, node and area) are put in
+order within each segment; a group that holds most of the events is spread over
+as many tasks as it has segments. A run that starts and ends
 within a segment is complete there. Of the others a segment only passes on
 the failures before its first success and after its last one, and these few
 rows are joined over the group's segments.
@@ -25,6 +27,8 @@ GROUP = ["eventName", "application", "mme_info", "tac"]
 #: Length of a segment. With instants in milliseconds, ten minutes bound what
 #: a task puts in order, and a group has about 50,000 segments a year.
 SEGMENT_MS = 600_000
+#: About how many events a task counts and puts in order (under 300 MB of its memory).
+TASK_EVENTS = 100_000
 
 
 def _runs_in_segments(instants: DataFrame) -> DataFrame:
@@ -72,10 +76,13 @@ def outage_periods(tables: dict[str, DataFrame], min_failures: int = 3,
     last): its outermost instants, when service was restored (null if it was
     not) and the number of failures, repeats included. A failure at the very
     instant of a success belongs to no run."""
-    events = kpi.placeable(union_event_tables({name: tables[name] for name in kpi.tables_of(kpis)})) \
+    stored = union_event_tables({name: tables[name] for name in kpi.tables_of(kpis)})
+    events = kpi.placeable(stored) \
         .withColumn("event_ms", key_instant_ms("row_key")).withColumn("tac", id_suffix("tai")) \
         .where(F.col("event_ms").isNotNull()) \
-        .withColumn("segment", F.floor(F.col("event_ms") / segment_ms))
+        .withColumn("segment", F.floor(F.col("event_ms") / segment_ms)) \
+        .select("table_name", "mme_info", "tac", "segment", "event_ms", "result", "l_service_req_trigger") \
+        .repartition(stored.count() // TASK_EVENTS + 1, "mme_info", "tac", "segment")
     keys = ("segment", "event_ms")
     instants = kpi.expand_kpis(kpi.table_counts(events, kpis, keys), kpis, keys)
     runs = _runs_in_segments(instants)

@@ -130,6 +130,20 @@ def test_outages_do_not_depend_on_segments(spark):
         assert _outages(spark, rows, 1, segment_ms) == want
 
 
+def test_outage_tasks_stay_small_when_events_grow(spark, monkeypatch):
+    seen, in_segments = [], outages._runs_in_segments
+
+    def counted(instants):
+        seen.append(instants.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return in_segments(instants)
+
+    monkeypatch.setattr(outages, "_runs_in_segments", counted)
+    monkeypatch.setattr(outages, "TASK_EVENTS", 100)
+    rows = [(ms, "REJECT" if ms % 7 else "SUCCESS") for ms in range(1, 4000)]
+    assert len(_outages(spark, rows)) == 572
+    assert seen[0] <= 300
+
+
 # ---- exact means -----------------------------------------------------------------
 
 @pytest.mark.parametrize("texts", [
