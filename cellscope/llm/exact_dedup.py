@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.storage import copies_for, small_or_shuffled, stored, without
+from cellscope.llm.storage import copies_for, free_memory, small_or_shuffled, stored, without
 
 CHUNK_BYTES = 1 << 20
 PRIMES = (2147483647, 2147483629)
@@ -58,6 +58,8 @@ def _fingerprints(primes: tuple[int, int], chunk_bytes: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), *(pa.array(x, pa.int64()) for x in zip(*out))],
                     ["id", "sha256", "n_bytes", "hash_a", "hash_b"])
+        del powers
+        free_memory()
     return run
 
 

@@ -9,7 +9,10 @@ rule out most pairs:
    meet in at least one (single shingles are the first pivots; the replicas are
    the window that the allowed distance opens).
 2. **Pivots.** Each region takes one of its documents as pivot and measures the
-   exact distance of the others to it. Linked ones form classes.
+   exact distance of the others to it. Linked ones form classes. The pivot is the
+   document with the fewest rarer shingles than the region's: among near copies
+   that is the least changed one, to which nearly all link that link to any, so a
+   group needs about as many links as it has members.
 3. **Recursion.** Documents of one class need no more comparing. A large region
    that still holds several classes is parted like the whole corpus, by an order
    of its own: shingles that are rare within the region come first. What most of
@@ -39,7 +42,7 @@ from cellscope.llm.storage import copies_for, free_memory, small_or_shuffled, st
 from cellscope.llm.text_arrays import mix, shingle_sets
 from cellscope.operators.clusters import component_labels
 
-#: Counters of the shingle sketch (one byte each once summed), and the rows it is summed in.
+#: Counters of the shingle sketch (one byte each, which stay at 255), and the rows it is summed in.
 SKETCH_BITS = 24
 SKETCH_SLICES = 64
 #: Regions with more pairs to look at than so many documents have are parted again.
@@ -89,7 +92,7 @@ def _may_be_similar(share: tuple[int, int]):
 
 def _profile(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.uint32)
+        counts = np.zeros(1 << SKETCH_BITS, np.uint8)
         for batch in batches:
             keys, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             outlines: list[bytes | None] = [None] * len(batch)
@@ -97,7 +100,8 @@ def _profile(size: int):
                 sizes[row] = len(shingles)
                 if len(shingles):
                     keys[row], outlines[row] = _set_key(shingles), _outline(shingles)
-                    np.add.at(counts, (shingles >> _U(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
+                    at = (shingles >> _U(64 - SKETCH_BITS)).astype(np.int64)
+                    counts[at] += counts[at] < 255
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(keys), pa.nulls(len(batch), pa.int32()),
                  pa.array(outlines, pa.binary())], ["id", "n_shingles", "node", "slice", "counts"])
@@ -106,7 +110,7 @@ def _profile(size: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
                  pa.array(np.arange(n, dtype=np.int32)),
-                 pa.array([zlib.compress(np.minimum(x, 255).astype(np.uint8), 1) for x in np.split(counts, n)], pa.binary())],
+                 pa.array([zlib.compress(x, 1) for x in np.split(counts, n)], pa.binary())],
                 ["id", "n_shingles", "node", "slice", "counts"])
         del counts
         free_memory()
@@ -170,15 +174,18 @@ def _with_partner(entries: DataFrame, member: str, share: tuple[int, int]) -> Da
 
     Of a linked pair, the smaller set has the first shingle that both share so early
     that what follows could link it to a set of its own size. Regions without such
-    an entry have no pair, and larger sets need one of like size.
+    an entry have no pair, and larger sets need one of like size. Entries with so
+    many earlier shingles that the rest can't link them even to the smallest such set
+    go, too: copies with too many changes are in no pair with the others of their group.
     """
     num, den = share
     early = f"(n - place) * {num + den}L >= n * {2 * num}L"
     ends = entries.selectExpr(
-        "*", f"min({member}) over (partition by region) as _lo", f"max({member}) over (partition by region) as _hi",
-        f"min(if({early}, n, null)) over (partition by region) as _least",
+        "*", f"min(if({early}, n, null)) over (partition by region) as _least",
         f"max(if({early}, n, null)) over (partition by region) as _most")
-    return ends.where(f"_lo < _hi and n >= _least and n * {num}L <= _most * {den}L").drop("_lo", "_hi", "_least", "_most")
+    left = ends.where(f"n >= _least and n * {num}L <= _most * {den}L and (n - place) * {num + den}L >= (n + _least) * {num}L")
+    return left.selectExpr("*", f"min({member}) over (partition by region) as _lo", f"max({member}) over (partition by region) as _hi") \
+        .where("_lo < _hi").drop("_lo", "_hi", "_least", "_most")
 
 
 def part_regions(docs: DataFrame, regions: DataFrame, size: int, share: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
@@ -298,7 +305,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 f"least(a_n - a_place, b_n - b_place) * {num + den}L >= (a_n + b_n) * {num}L")
     links = small = None
     while True:
-        pivots = regions.groupBy("region").agg(F.min(F.struct("id", "n", "place", "class")).alias("p"))
+        pivots = regions.groupBy("region").agg(F.min(F.struct("place", "id", "n", "class")).alias("p"))
         pairs = regions.join(pivots, "region").where("id != p.id and class != p.class").select(
             F.col("p.id").alias("a"), F.col("p.n").alias("a_n"), F.col("p.place").alias("a_place"),
             F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place")) \

@@ -60,3 +60,26 @@ def test_recursion_matches_all_pairs(spark, monkeypatch):
     print("levels", levels, "classes", len(set(got.values())))
     assert got == dict(enumerate(smallest_linked(texts)))
     assert 1 <= len(levels) <= 8
+
+
+def test_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    # Copies of one text with one to six of 150 words changed; the text itself comes last.
+    rng = random.Random(3)
+    words, texts = [f"w{k}" for k in range(150)], []
+    for k in range(200):
+        copy = list(words)
+        for at in rng.sample(range(10, 140), 3 if k == 0 else rng.randrange(1, 7)):
+            copy[at] = f"c{k}x{at}"
+        texts.append(" ".join(copy))
+    texts.append(" ".join(words))
+    pairs, likely = [], shingle_join.likely_pairs
+
+    def counted(found, *args):
+        pairs.append(found.count())
+        return likely(found, *args)
+
+    monkeypatch.setattr(shingle_join, "likely_pairs", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {x.doc_id: x.component_id for x in shingle_join.similarity_classes(docs).collect()}
+    assert got == dict(enumerate(smallest_linked(texts)))
+    assert sum(pairs) <= 2 * len(texts)
