@@ -14,6 +14,7 @@ The result equals best-fit decreasing over single pieces.
 from __future__ import annotations
 
 import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -28,12 +29,12 @@ from cellscope.llm.storage import CACHES, stored
 
 #: Pieces ranked in one task.
 RANKED_TOGETHER = 100_000
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_200_000
+#: Words whose ids a Python worker remembers, at about 200 bytes each.
+REMEMBERED_WORDS = 300_000
 
 PIECES = "id long, piece int, start long, length long, ids binary"
-#: A word of Latin letters, which the vocabulary's rules neither part nor change but for case.
-_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Latin letters, which the vocabulary's rules neither part nor change but for case, and the marks after them.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 _encoders: dict[str, WordEncoder] = {}
 CACHES.append(_encoders.clear)
 
@@ -51,21 +52,22 @@ class WordEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes_of = {x: letters.pre_tokenize_str(chr(x))[0][0] for x in (*range(0x61, 0x7B), *range(0xDF, 0x100))}
 
     def _word(self, word: str) -> bytes:
-        if word[-1:] in (",", ".") and _PLAIN.fullmatch(word, 0, len(word) - 1):
-            return self._known_word(word[:-1].lower()) + self._known_word(word[-1])
-        if _PLAIN.fullmatch(word):
-            lower = word.lower()
-            if lower != word:
-                return self._known_word(lower)
-            ids = [x.id for x in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.bytes_of))]
-        else:
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        elif plain[2]:
+            return self._known_word(plain[1].lower()) + self._known_word(plain[2])
+        elif (lower := word.lower()) != word:
+            return self._known_word(lower)
+        else:
+            ids = [x.id for x in self.model.tokenize(word if word.isascii() else word.translate(self.bytes_of))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _known_word(self, word: str) -> bytes:
         ids = self.known.get(word)
@@ -75,11 +77,12 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         rows = [x.replace("\n", " ").split(" ") for x in texts]
-        for word in set(chain.from_iterable(rows)).difference(self.known):
+        words = set(chain.from_iterable(rows))
+        for word in words.difference(self.known):
             self._known_word(word)
         ids = [b"".join(map(self.known.__getitem__, row)) for row in rows]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known = {word: self.known[word] for word in words}  # frequent words are among the latest
         return ids
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellscope.llm import (additive_quality, backoff_lm, decontamination, exact_dedup, language_id, line_dedup, packing,
                            secret_scan, shingle_join, source_mixing, token_alignment, url_filter)
-from cellscope.llm.storage import stored
+from cellscope.llm.storage import small_batches, stored
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -30,7 +30,8 @@ def repeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token pieces with their places in training sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    pieces = stored(spark, packing.token_pieces(docs, tokenizer_file()), "token-pieces")
+    with small_batches(spark):
+        pieces = stored(spark, packing.token_pieces(docs, tokenizer_file()), "token-pieces")
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")) \
         .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from cellscope.session import scratch_path
 BROADCAST_ROWS = 2_000_000
 #: Members compared with one copy of the text that they share as partner.
 MEMBERS_PER_COPY = 512
+#: Bytes of rows that a Python task gets at once within :func:`small_batches`.
+BATCH_BYTES = 4 << 20
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +29,24 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let Python tasks that run within this block get their rows in batches of about :data:`BATCH_BYTES`.
+
+    Spark's own limit is 64 MB a batch, of which an executor holds several copies for
+    every running task. A limit that the session already sets stays as it is.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 #: What to call to empty the caches that modules keep in a worker between their own tasks.
 CACHES: list[Callable[[], None]] = []
 

@@ -12,26 +12,29 @@ from pyspark.sql import functions as F
 
 from cellscope.llm import decontamination, exact_dedup, language_id, packing, shingle_join
 from cellscope.llm.queries import tokenizer_file
-from cellscope.llm.storage import stored, without
+from cellscope.llm.storage import small_batches, stored, without
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None) -> DataFrame:
     """Keep documents in the given languages, by default in any that the labels know.
     Null texts and texts without any letter have no language."""
-    found = language_id.identify_languages(docs, F.lit(True))
     wanted = F.col("lang_pred") != language_id.UNKNOWN if languages is None else F.col("lang_pred").isin(languages)
-    return without(docs, found.where(~wanted), "doc_id")
+    with small_batches(spark):
+        found = language_id.identify_languages(docs, F.lit(True))
+        return without(docs, found.where(~wanted), "doc_id")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of each distinct text."""
-    return exact_dedup.without_copies(docs)
+    with small_batches(spark):
+        return exact_dedup.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    classes = shingle_join.similarity_classes(docs)
-    return without(docs, classes.where("doc_id != component_id"), "doc_id")
+    with small_batches(spark):
+        classes = shingle_join.similarity_classes(docs)
+        return without(docs, classes.where("doc_id != component_id"), "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences of 2048 tokens."""
-    return packing.pack(stored(spark, packing.token_pieces(docs, tokenizer_file()), "token-pieces"))
+    with small_batches(spark):
+        pieces = stored(spark, packing.token_pieces(docs, tokenizer_file()), "token-pieces")
+    return packing.pack(pieces)
 
 
 STAGES = [
