@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.storage import CACHES, stored
+from cellscope.llm.storage import CACHES, free_memory
 
 #: Pieces ranked in one task.
 RANKED_TOGETHER = 100_000
@@ -90,12 +90,12 @@ def _cut(tokenizer_path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _encoders:
             _encoders[tokenizer_path] = WordEncoder(tokenizer_path)
-        encode, end = _encoders[tokenizer_path].encode, np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoders[tokenizer_path], np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 out: list[tuple] = []
-                for id_, ids in zip(batch.column(0).to_pylist(), encode(pc.fill_null(batch.column(1), "").to_pylist())):
+                for id_, ids in zip(batch.column(0).to_pylist(), encoder.encode(pc.fill_null(batch.column(1), "").to_pylist())):
                     ids += end
                     out += [(id_, k, k * length, len(part := ids[4 * k * length:4 * (k + 1) * length]) // 4, part)
                             for k in range(-(-len(ids) // (4 * length)))]
@@ -103,6 +103,8 @@ def _cut(tokenizer_path: str, length: int, end_id: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                     ["id", "piece", "start", "length", "ids"])
+        encoder.known.clear()
+        free_memory(caches=False)  # the tokenizer itself serves the next task
     return run
 
 
